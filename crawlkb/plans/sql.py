@@ -1,0 +1,7 @@
+"""DuckDB statements of job results, gathered from beside each job's code."""
+
+from __future__ import annotations
+
+
+def oracle_statements() -> dict[str, str]:
+    return {}
