@@ -298,3 +298,227 @@ def link_and_score_pages(spark: SparkSession, base: str) -> DataFrame:
 
 def linked_only(df: DataFrame) -> DataFrame:
     return df.where(F.col("status") == LINKED)
+
+
+# ---------------------------------------------------------------- reference SQL
+#
+# DuckDB statements of what the jobs above return, over views named after the
+# input tables. Tests compare each job with its statement.
+
+# Python's whitespace set as an RE2 class (tab to CR, information separators,
+# NEL, Unicode spaces and line/paragraph separators).
+_WS = r"[\t-\r\x{1c}-\x{1f}\x{85}\p{Z}]"
+
+_LINKABLE = "('PERSON', 'ORG', 'GPE')"
+
+MENTIONS_PER_DOCUMENT_SQL = f"""
+SELECT doc_id, count(*) AS n_mentions, count(DISTINCT surface) AS n_surfaces,
+       count(*) FILTER (WHERE ent_type IN {_LINKABLE}) AS n_linkable
+FROM mentions GROUP BY doc_id
+"""
+
+FILTER_MENTION_TYPES_SQL = f"SELECT doc_id, surface, ent_type FROM mentions WHERE ent_type IN {_LINKABLE}"
+
+FILTER_MENTION_SHAPE_SQL = """
+SELECT doc_id, surface, ent_type FROM mentions
+WHERE len(string_split(surface, ' ')) <= 4 AND strpos(surface, '  ') = 0
+"""
+
+AMBIGUOUS_LABELS_SQL = """
+SELECT label, count(DISTINCT entity_id) AS n_entities, list_sort(list(DISTINCT entity_id)) AS entity_ids
+FROM kb_labels GROUP BY label HAVING count(DISTINCT entity_id) >= 2
+"""
+
+READ_LABEL_FILE_SQL = "SELECT label, entity_id FROM kb_labels"
+
+LABEL_ENTITY_COMPONENTS_SQL = """
+WITH RECURSIVE docs AS (SELECT DISTINCT label, entity_id FROM kb_labels),
+adj AS (SELECT DISTINCT a.entity_id AS src, b.entity_id AS dst FROM docs a JOIN docs b USING (label)),
+reach(src, dst) AS (
+  SELECT src, dst FROM adj
+  UNION
+  SELECT r.src, a.dst FROM reach r JOIN adj a ON r.dst = a.src
+)
+SELECT src AS entity_id, min(dst) AS component, count(DISTINCT dst) AS component_size
+FROM reach GROUP BY src
+"""
+
+# Label documents, their terms and BM25 weights.
+_INDEX_CTE = r"""
+docs AS (SELECT DISTINCT label, entity_id FROM kb_labels),
+doc_terms AS (
+  SELECT label, entity_id, regexp_extract_all(lower(label), '[\p{L}\p{Nd}]+') AS terms FROM docs
+),
+n_docs AS (SELECT count(*) AS n, avg(len(terms)) AS avg_len FROM doc_terms),
+tf AS (
+  SELECT label, entity_id, term, count(*) AS tf, any_value(n_terms) AS len
+  FROM (SELECT label, entity_id, unnest(terms) AS term, len(terms) AS n_terms FROM doc_terms)
+  GROUP BY label, entity_id, term
+),
+df AS (SELECT term, count(*) AS df FROM tf GROUP BY term),
+idx AS (
+  SELECT tf.term, tf.label, tf.entity_id,
+         round(1e6 * ln(1 + (n - df + 0.5) / (df + 0.5)) * tf * 2.2
+               / (tf + 1.2 * (0.25 + 0.75 * len / avg_len)))::BIGINT AS weight
+  FROM tf JOIN df USING (term), n_docs
+)"""
+
+BUILD_LABEL_INDEX_SQL = f"WITH {_INDEX_CTE} SELECT term, label, entity_id, weight FROM idx"
+
+_SURFACE_SCORES_CTE = (
+    _INDEX_CTE
+    + r""",
+surfaces AS (SELECT DISTINCT surface FROM {mentions}),
+surface_terms AS (
+  SELECT DISTINCT surface, unnest(regexp_extract_all(lower(surface), '[\p{L}\p{Nd}]+')) AS term FROM surfaces
+),
+scored AS (
+  SELECT s.surface, i.label, i.entity_id, sum(i.weight) / 1e6 AS score
+  FROM surface_terms s JOIN idx i USING (term) GROUP BY s.surface, i.label, i.entity_id
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY surface ORDER BY score DESC, entity_id, label) AS rank FROM scored
+)"""
+)
+
+SEARCH_CANDIDATES_SQL = "WITH " + _SURFACE_SCORES_CTE.replace("{mentions}", "mentions") + """
+SELECT surface, rank::INT AS rank, label, entity_id, score FROM ranked WHERE rank <= 100
+"""
+
+CANDIDATE_BLOWUP_SURFACES_SQL = "WITH " + _SURFACE_SCORES_CTE.replace("{mentions}", "mentions") + """,
+counts AS (SELECT surface, count(*) AS n_candidates FROM scored GROUP BY surface HAVING count(*) > 100)
+SELECT c.surface, c.n_candidates, (SELECT count(*) FROM mentions m WHERE m.surface = c.surface) AS n_mentions
+FROM counts c
+"""
+
+_KEPT_MENTIONS = f"""(SELECT doc_id, surface, ent_type FROM mentions
+  WHERE ent_type IN {_LINKABLE} AND len(string_split(surface, ' ')) <= 4 AND strpos(surface, '  ') = 0)"""
+
+LINK_MENTIONS_SQL = "WITH kept AS " + _KEPT_MENTIONS + ", " + _SURFACE_SCORES_CTE.replace("{mentions}", "kept") + """,
+chosen AS (
+  SELECT surface, arg_min(struct_pack(label := label, entity_id := entity_id, score := score),
+                          CASE WHEN lower(label) = lower(surface) THEN rank ELSE 1000 + rank END) AS pick
+  FROM ranked WHERE rank <= 100 GROUP BY surface
+)
+SELECT k.doc_id, k.surface, k.ent_type,
+       CASE WHEN c.pick IS NULL THEN 'no_candidate' ELSE 'linked' END AS status,
+       c.pick.label AS label, c.pick.entity_id AS entity_id, c.pick.score AS score
+FROM kept k LEFT JOIN chosen c USING (surface)
+"""
+
+# Annotation lines: stripped, split at the first two tabs, last line per key wins.
+_ANNOTATION_CTE = r"""
+{name}_split AS (
+  SELECT file, line_no, regexp_replace(line, '^{ws}+|{ws}+$', '', 'g') AS s FROM {table}
+),
+{name}_parsed AS (
+  SELECT file, line_no,
+         regexp_extract(s, '(?s)^([^\t]*)\t([^\t]*)\t(.*)$', 1) AS doc_id,
+         regexp_extract(s, '(?s)^([^\t]*)\t([^\t]*)\t(.*)$', 2) AS surface,
+         regexp_extract(s, '(?s)^([^\t]*)\t([^\t]*)\t(.*)$', 3) AS entity_id
+  FROM {name}_split WHERE regexp_matches(s, '(?s)^[^\t]*\t[^\t]*\t')
+),
+{name} AS (
+  SELECT doc_id, surface, entity_id FROM (
+    SELECT *, row_number() OVER (PARTITION BY doc_id, surface ORDER BY file DESC, line_no DESC) AS r
+    FROM {name}_parsed) WHERE r = 1
+)"""
+
+
+def _annotations(name: str, table: str) -> str:
+    return _ANNOTATION_CTE.replace("{name}", name).replace("{table}", table).replace("{ws}", _WS)
+
+
+_GOLD_AND_PREDICTED = "WITH " + _annotations("gold", "gold_lines") + "," + _annotations("pred", "prediction_lines")
+
+PARSE_ANNOTATION_LINES_SQL = (
+    "WITH "
+    + _annotations("pred", "prediction_lines")
+    + " SELECT file, line_no, doc_id, surface, entity_id FROM pred_parsed"
+)
+
+LATEST_ANNOTATIONS_SQL = "WITH " + _annotations("gold", "gold_lines") + " SELECT * FROM gold"
+
+MATCH_ANNOTATIONS_SQL = _GOLD_AND_PREDICTED + """
+SELECT doc_id, surface, g.entity_id AS gold_id, p.entity_id AS predicted_id, g.entity_id = p.entity_id AS correct
+FROM gold g JOIN pred p USING (doc_id, surface)
+"""
+
+SCORE_LINK_FILES_SQL = _GOLD_AND_PREDICTED + """,
+c AS (
+  SELECT (SELECT count(*) FROM gold) AS n_gold, (SELECT count(*) FROM pred) AS n_predicted,
+         (SELECT count(*) FROM gold g JOIN pred p USING (doc_id, surface) WHERE g.entity_id = p.entity_id) AS n_correct
+)
+SELECT n_gold, n_predicted, n_correct,
+       CASE WHEN n_predicted = 0 THEN NULL ELSE n_correct / n_predicted END AS precision,
+       CASE WHEN n_gold = 0 THEN NULL ELSE n_correct / n_gold END AS recall,
+       CASE WHEN n_gold + n_predicted = 0 THEN NULL ELSE 2 * n_correct / (n_gold + n_predicted) END AS f1
+FROM c
+"""
+
+DOCUMENT_LINK_SCORES_SQL = _GOLD_AND_PREDICTED + """,
+j AS (
+  SELECT coalesce(g.doc_id, p.doc_id) AS doc_id, g.entity_id AS gid, p.entity_id AS pid
+  FROM gold g FULL OUTER JOIN pred p USING (doc_id, surface)
+),
+c AS (
+  SELECT doc_id, count(gid) AS n_gold, count(pid) AS n_predicted,
+         count(*) FILTER (WHERE gid = pid) AS n_correct
+  FROM j GROUP BY doc_id
+)
+SELECT doc_id, n_gold, n_predicted, n_correct,
+       CASE WHEN n_predicted = 0 THEN NULL ELSE n_correct / n_predicted END AS precision,
+       CASE WHEN n_gold = 0 THEN NULL ELSE n_correct / n_gold END AS recall,
+       2 * n_correct / (n_gold + n_predicted) AS f1
+FROM c
+"""
+
+LINK_ERROR_REPORT_SQL = _GOLD_AND_PREDICTED + """
+SELECT doc_id, surface,
+       CASE WHEN g.entity_id IS NULL THEN 'spurious' WHEN p.entity_id IS NULL THEN 'missing' ELSE 'wrong' END AS error,
+       g.entity_id AS gold_id, p.entity_id AS predicted_id
+FROM gold g FULL OUTER JOIN pred p USING (doc_id, surface)
+WHERE g.entity_id IS DISTINCT FROM p.entity_id
+"""
+
+# Saved search responses: parsed hits with their 1-based rank.
+_HITS_CTE = """
+parsed AS (
+  SELECT surface, response, json_extract(response, '$.hits.hits') AS hits
+  FROM {responses} WHERE json_valid(response)
+),
+hits AS (
+  SELECT surface, response, (i + 1)::INT AS rank,
+         json_extract_string(hits, '$[' || i || ']._source.label') AS label,
+         json_extract_string(hits, '$[' || i || ']._source.resource') AS entity_id,
+         json_extract_string(hits, '$[' || i || ']._score')::DOUBLE AS score
+  FROM (SELECT *, unnest(range(json_array_length(hits)::BIGINT)) AS i FROM parsed WHERE json_type(hits) = 'ARRAY')
+)"""
+
+FLATTEN_SEARCH_HITS_SQL = (
+    "WITH " + _HITS_CTE.replace("{responses}", "search_responses") + " SELECT surface, rank, label, entity_id, score FROM hits"
+)
+
+CANDIDATE_PROFILES_SQL = "WITH " + _HITS_CTE.replace("{responses}", "(SELECT DISTINCT * FROM search_responses)") + """
+SELECT surface, entity_id, count(*) AS n_hits, coalesce(list_sort(list(DISTINCT label) FILTER (WHERE label IS NOT NULL)), []::VARCHAR[]) AS labels,
+       min(rank) AS best_rank, max(score) AS max_score
+FROM hits WHERE entity_id IS NOT NULL GROUP BY surface, entity_id
+"""
+
+CHOOSE_LINK_SQL = "WITH " + _HITS_CTE.replace("{responses}", "(SELECT DISTINCT surface, response FROM search_responses)") + """,
+picks AS (
+  SELECT surface, response,
+         arg_min(struct_pack(rank := rank, label := label, entity_id := entity_id, score := score),
+                 CASE WHEN rank <= 100 AND lower(label) = lower(surface) THEN rank ELSE 1000 + rank END) AS pick
+  FROM hits GROUP BY surface, response
+),
+usable AS (
+  SELECT surface, response FROM parsed WHERE json_type(hits) = 'ARRAY'
+)
+SELECT d.surface,
+       CASE WHEN u.response IS NULL THEN 'error' WHEN p.pick IS NULL THEN 'no_candidate' ELSE 'linked' END AS status,
+       p.pick.rank AS rank, p.pick.label AS label, p.pick.entity_id AS entity_id, p.pick.score AS score
+FROM (SELECT DISTINCT surface, response FROM search_responses) d
+LEFT JOIN usable u ON d.surface = u.surface AND d.response = u.response
+LEFT JOIN picks p ON d.surface = p.surface AND d.response = p.response
+"""
