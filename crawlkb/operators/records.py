@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from crawlkb.functions.text import strip_ws
 from crawlkb.sources.warc import KEY_HEADER, blank_body, body, first_per_key, warc_headers
 
-NON_EMPTY_KEY = F.col("doc_id").isNotNull() & (F.col("doc_id") != "")
+def non_empty_key():
+    return F.col("doc_id").isNotNull() & (F.col("doc_id") != "")
 
 
 def archive_record_summary(records: DataFrame) -> DataFrame:
@@ -21,7 +22,7 @@ def archive_record_summary(records: DataFrame) -> DataFrame:
         .groupBy("file", "warc_type")
         .agg(
             F.count(F.lit(1)).alias("n_rows"),
-            F.count_if(~NON_EMPTY_KEY | F.col("doc_id").isNull()).alias("n_keyless"),
+            F.count_if(~non_empty_key() | F.col("doc_id").isNull()).alias("n_keyless"),
             F.count_if(blank_body()).alias("n_blank_body"),
             F.sum("n_bytes").cast("long").alias("n_bytes"),
         )
@@ -33,7 +34,7 @@ def dedupe_recrawled_records(records: DataFrame, key_header: str = KEY_HEADER) -
 
     Only the key and position columns are shuffled, never the record bodies.
     """
-    keyed = warc_headers(records.select("file", "offset", "record"), key_header).where(NON_EMPTY_KEY)
+    keyed = warc_headers(records.select("file", "offset", "record"), key_header).where(non_empty_key())
     return keyed.groupBy("doc_id").agg(
         F.min(F.struct("file", "offset")).alias("first"),
         F.count(F.lit(1)).alias("n_copies"),
@@ -44,7 +45,7 @@ def response_pages(records: DataFrame) -> DataFrame:
     """Keyed ``response`` records with a non-empty URL, one per key, with the raw body."""
     pages = (
         warc_headers(records)
-        .where(NON_EMPTY_KEY & (F.col("warc_type") == "response") & F.col("url").isNotNull() & (F.col("url") != ""))
+        .where(non_empty_key() & (F.col("warc_type") == "response") & F.col("url").isNotNull() & (F.col("url") != ""))
         .select("file", "offset", "doc_id", "url", body().alias("html"))
     )
     return first_per_key(pages)
@@ -73,7 +74,7 @@ def peek_pages(records: DataFrame, id_contains: str = "-0000-", n: int = 1) -> D
     pages = (
         warc_headers(records)
         .where(
-            NON_EMPTY_KEY
+            non_empty_key()
             & F.col("doc_id").contains(id_contains)
             & (F.col("warc_type") == "response")
             & F.col("url").isNotNull()
