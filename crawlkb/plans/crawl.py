@@ -79,13 +79,17 @@ def sentence_tokens(page_texts: DataFrame) -> DataFrame:
     return text.tokenize(text.split_sentences(flat))
 
 
-def page_tokens(spark: SparkSession, base: str) -> DataFrame:
-    """Tokens of every page's visible text, pages spread over the cluster first."""
-    p = pages(spark, base)
-    p = p.repartition(max(spark.sparkContext.defaultParallelism, 1) * 4, "doc_id")
+def tokens_of_pages(p: DataFrame) -> DataFrame:
+    """Tokens of each page's visible text, pages spread over the cluster first."""
+    p = p.repartition(max(p.sparkSession.sparkContext.defaultParallelism, 1) * 4, "doc_id")
     return sentence_tokens(text.visible_text(p))
 
 
+def page_tokens(spark: SparkSession, base: str) -> DataFrame:
+    """Tokens of every page's visible text."""
+    return tokens_of_pages(pages(spark, base))
+
+
 def sentence_text_from_tokens(tokens: DataFrame) -> DataFrame:
     """One sentence per ``(doc_id, seg_id)``: words in order, each followed by its space."""
     pieces = F.transform(

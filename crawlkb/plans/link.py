@@ -256,16 +256,19 @@ def approx_mention_quantiles(spark: SparkSession, base: str) -> DataFrame:
 # ---------------------------------------------------------------- end-to-end page jobs
 
 
-def page_mentions(spark: SparkSession, base: str) -> DataFrame:
-    """Pages to typed mentions, one per surface per sentence (the last type wins)."""
-    tokens = crawl.page_tokens(spark, base)
-    gazetteer = _labels(spark, base).select("label", "ent_type")
-    found = tagging.extract_mentions(tokens, gazetteer)
+def mentions_of_pages(pages: DataFrame, labels: DataFrame) -> DataFrame:
+    """``(doc_id, html)`` pages to typed mentions, one per surface per sentence (the last type wins)."""
+    found = tagging.extract_mentions(crawl.tokens_of_pages(pages), labels.select("label", "ent_type"))
     return found.groupBy("doc_id", "seg_id", "surface").agg(
         F.min("tok_id").alias("tok_id"), F.max_by("ent_type", "tok_id").alias("ent_type")
     ).select("doc_id", "seg_id", "tok_id", "surface", "ent_type")
 
 
+def page_mentions(spark: SparkSession, base: str) -> DataFrame:
+    """Typed mentions of every page of ``base``."""
+    return mentions_of_pages(crawl.pages(spark, base), _labels(spark, base))
+
+
 def extract_page_mentions(spark: SparkSession, base: str) -> DataFrame:
     """The crawl job: archive records to a saved mentions stage table."""
     out = job_dir(spark, "extract_page_mentions", base)

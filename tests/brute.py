@@ -307,3 +307,28 @@ def tag_keywords(folder):
             if label in h:
                 out.append((k, label, entity_id))
     return out
+
+
+def stream_daily_record_counts(folder):
+    import datetime as dt
+
+    groups = defaultdict(lambda: [0, set()])
+    for r in records(folder):
+        if r[4] and r[5] == "response":
+            day = dt.date.fromisoformat(r[7][:10])
+            groups[day][0] += 1
+            groups[day][1].add(r[4])
+    return [(d, n, len(s)) for d, (n, s) in groups.items()]
+
+
+def stream_dedupe_records(folder):
+    import datetime as dt
+
+    out = {}
+    for r in records(folder):
+        if r[4] and r[4] not in out:
+            out[r[4]] = (r[4], dt.datetime.strptime(r[7], "%Y-%m-%dT%H:%M:%SZ"), r[6])
+    return list(out.values())
+
+
+stream_accept_links = accept_links

@@ -5,7 +5,7 @@ import pytest
 from compare import _key, _norm, diff, rows_of_spark
 from conftest import FOLDERS, data_dir
 
-from crawlkb.plans import crawl, link
+from crawlkb.plans import crawl, link, stream
 
 JOBS = {
     "decode_link_lines": link.decode_link_lines,
@@ -30,6 +30,9 @@ JOBS = {
     "split_paragraphs": crawl.split_paragraphs,
     "split_sentences": crawl.split_sentences,
     "tag_keywords": link.tag_keywords,
+    "stream_daily_record_counts": stream.stream_daily_record_counts,
+    "stream_dedupe_records": stream.stream_dedupe_records,
+    "stream_accept_links": stream.stream_accept_links,
 }
 
 
