@@ -303,6 +303,36 @@ def linked_only(df: DataFrame) -> DataFrame:
     return df.where(F.col("status") == LINKED)
 
 
+# ---------------------------------------------------------------- learned ranking
+
+
+def learn_link_ranker(spark: SparkSession, base: str) -> DataFrame:
+    """Fit the candidate ranker on gold links and compare it with the rule on held-out documents.
+
+    Candidates come from the BM25 label search of each gold surface; the saved
+    responses and the mentions add context features. The fitted model is saved under the job folder. Returns one row per method
+    (``rule``, ``ranker``) with the held-out keys, correct picks and accuracy.
+    """
+    from crawlkb.operators import ranking
+
+    gold = ev.latest_annotations(_gold(spark, base))
+    keys = ranking.labelled_keys(gold).cache()
+    hits = linking.search_candidates(keys.select("surface"), label_index(spark, base))
+    candidates = ranking.with_context(ranking.candidate_features(hits), _responses(spark, base), _mentions(spark, base))
+    rows = ranking.training_rows(keys, candidates).cache()
+    model = ranking.fit_ranker(rows.where("train"))
+    model.write().overwrite().save(job_dir(spark, "learn_link_ranker", base) + "/model")
+    test_rows = rows.where(~F.col("train"))
+    report = ranking.held_out_accuracy(ranking.rank_with_rule(test_rows), keys, "rule").unionByName(
+        ranking.held_out_accuracy(ranking.rank_with_model(model, test_rows), keys, "ranker")
+    )
+    out = job_dir(spark, "learn_link_ranker", base) + "/report"
+    report.write.mode("overwrite").parquet(out)
+    rows.unpersist()
+    keys.unpersist()
+    return spark.read.parquet(out)
+
+
 # ---------------------------------------------------------------- reference SQL
 #
 # DuckDB statements of what the jobs above return, over views named after the
