@@ -26,12 +26,14 @@ def entity_or_o(c: str = "ent_type"):
     return F.when(F.col(c).isNull() | (F.col(c) == ""), F.lit(NO_ENTITY)).otherwise(F.col(c))
 
 
-def annotate_tokens(tokens: DataFrame, lexicon: DataFrame) -> DataFrame:
+def annotate_tokens(tokens: DataFrame, lexicon: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Lemma, part of speech and entity tag from a word list, with shape rules otherwise.
 
     Unknown words: no letter or digit gives ``PUNCT``/``O``; decimal digits only give
     ``CD``/``CARDINAL``; an upper-case first letter gives ``NNP``/``NAME``; anything
-    else ``NN``/``O``. The lemma of an unknown word is its lower case.
+    else ``NN``/``O``. The lemma of an unknown word is its lower case. Columns named
+    in ``keep`` are carried through unchanged. The word list is broadcast, so the
+    tokens never shuffle.
     """
     lex = broadcast_if_small(
         lexicon.select(
@@ -41,7 +43,7 @@ def annotate_tokens(tokens: DataFrame, lexicon: DataFrame) -> DataFrame:
             F.col("ent_type").alias("_ent"),
         )
     )
-    t = tokens.select("doc_id", "seg_id", "tok_id", "word").withColumn("_key", F.lower("word"))
+    t = tokens.select("doc_id", "seg_id", "tok_id", "word", *keep).withColumn("_key", F.lower("word"))
     joined = t.join(lex, F.col("_key") == F.col("_lw"), "left")
     w = F.col("word")
     known = F.col("_lw").isNotNull()
@@ -62,6 +64,7 @@ def annotate_tokens(tokens: DataFrame, lexicon: DataFrame) -> DataFrame:
         F.when(known, F.col("_lemma")).otherwise(F.col("_key")).alias("lemma"),
         F.when(known, F.col("_pos")).otherwise(shape_pos).alias("pos"),
         F.when(known, F.col("_ent")).otherwise(shape_ent).alias("ent_type"),
+        *keep,
     )
 
 

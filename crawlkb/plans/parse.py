@@ -100,9 +100,7 @@ def relation_counts(spark: SparkSession, base: str) -> DataFrame:
 
 def parse_pages(tokens: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Tag page tokens with the lexicon and give them shallow dependency edges."""
-    tagged = tagging.annotate_tokens(tokens, lexicon)
-    spaced = tagged.join(tokens.select("doc_id", "seg_id", "tok_id", "space_after"), ["doc_id", "seg_id", "tok_id"])
-    return rel.attach_heads(spaced)
+    return rel.attach_heads(tagging.annotate_tokens(tokens, lexicon, keep=("space_after",)))
 
 
 def extract_relations(spark: SparkSession, base: str) -> DataFrame:
