@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from crawlkb.functions.literals import LINKED, NO_CANDIDATE, ERROR, decode_link_line
 from crawlkb.functions.text import has_ascii_punctuation, is_ascii, lower_terms
+from crawlkb.operators.joins import broadcast_if_small
 from crawlkb.session import ship_package
 
 LINKABLE_TYPES = ("PERSON", "ORG", "GPE")
@@ -177,18 +178,29 @@ def build_label_index(labels: DataFrame) -> DataFrame:
     return postings.join(dfs, "term").select("term", "label", "entity_id", weight.alias("weight"))
 
 
-def surface_terms(surfaces: DataFrame) -> DataFrame:
-    """``(surface, term)`` for each distinct term of each distinct surface."""
-    return surfaces.select("surface").distinct().select(
-        "surface", F.explode(F.array_distinct(lower_terms("surface"))).alias("term")
-    )
+def surface_terms(surfaces: DataFrame, partitions: int | None = None) -> DataFrame:
+    """``(surface, term)`` for each distinct term of each distinct surface.
+
+    Distinct surfaces are few bytes but each fans out to many candidates, so they
+    are spread over ``partitions`` tasks by surface (default: four per core)
+    instead of the few that adaptive execution would give their size alone.
+    """
+    distinct = surfaces.select("surface").distinct()
+    n = partitions or 4 * surfaces.sparkSession.sparkContext.defaultParallelism
+    terms = distinct.select("surface", F.explode(F.array_distinct(lower_terms("surface"))).alias("term"))
+    return terms.repartition(n, "surface")
 
 
 def scored_candidates(surfaces: DataFrame, index: DataFrame) -> DataFrame:
-    """Every label document sharing a term with a surface, with its summed weight."""
+    """Every label document sharing a term with a surface, with its summed weight.
+
+    With an index of checked small size broadcast to the surface tasks, the sum
+    and the ranking after it run where the surfaces already are, with no shuffle
+    of the candidate pairs; a larger index is joined on the term by a shuffle.
+    """
     return (
         surface_terms(surfaces)
-        .join(index, "term")
+        .join(broadcast_if_small(index), "term")
         .groupBy("surface", "label", "entity_id")
         .agg(F.sum("weight").alias("total_weight"))
     )

@@ -285,8 +285,14 @@ def link_page_mentions(mentions: DataFrame, index: DataFrame) -> DataFrame:
 
 
 def link_pages(spark: SparkSession, base: str) -> DataFrame:
-    """The flagship job: archive pages to accepted ``(doc_id, surface, entity_id)`` links."""
-    mentions = page_mentions(spark, base)
+    """The flagship job: archive pages to accepted ``(doc_id, surface, entity_id)`` links.
+
+    The mentions stage is saved first, as the crawl job does: linking reads it
+    twice (distinct surfaces to search, every row to attach), and the saved table
+    keeps the page pipeline from running twice or being recomputed after a lost
+    executor.
+    """
+    mentions = extract_page_mentions(spark, base)
     return link_page_mentions(mentions, label_index(spark, base))
 
 

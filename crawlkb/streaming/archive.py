@@ -173,8 +173,10 @@ def stream_link_pages(spark: SparkSession, records_path: str, labels: DataFrame,
     )
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        links = link_page_mentions(mentions_of_pages(batch, labels), index)
+        mentions = mentions_of_pages(batch, labels).persist()
+        links = link_page_mentions(mentions, index)
         _write_batch(links.select("doc_id", "surface", "entity_id"), f"{out}/links", batch_id)
+        mentions.unpersist()
 
     run_until_caught_up(pages.writeStream.foreachBatch(write), f"{out}/_checkpoint")
     return spark.read.parquet(f"{out}/links").drop("batch_id")
