@@ -51,3 +51,13 @@ def test_daily_counts_resume_and_count_late_records_in_their_day(spark, tmp_path
     want = sorted((tuple(_norm(x, 6) for x in r) for r in brute.stream_daily_record_counts(str(tmp_path))), key=_key)
     assert late.any()
     assert diff(got, want) == ""
+
+
+def test_streamed_page_links_equal_the_batch_job(spark):
+    from crawlkb.plans import link, stream
+
+    base = data_dir("sf0.001")
+    got = rows_of_spark(stream.stream_link_pages(spark, base))
+    want = rows_of_spark(link.link_pages(spark, base))
+    assert len(want) > 0
+    assert diff(got, want) == ""
