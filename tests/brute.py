@@ -332,3 +332,53 @@ def stream_dedupe_records(folder):
 
 
 stream_accept_links = accept_links
+
+
+def _kept_mentions(folder):
+    m = load(folder, "mentions")
+    out = []
+    for r in m.itertuples():
+        s = r.surface
+        if r.ent_type in ("PERSON", "ORG", "GPE") and len(s.split(" ")) <= 4 and "  " not in s:
+            out.append((r.doc_id, s, r.ent_type))
+    return out
+
+
+def _choice(surface, response):
+    import json
+
+    try:
+        obj = json.loads(response)
+    except ValueError:
+        return ("error", None, None, None)
+    hits = obj.get("hits", {}).get("hits") if isinstance(obj, dict) and isinstance(obj.get("hits"), dict) else None
+    if not isinstance(hits, list):
+        return ("error", None, None, None)
+    if not hits:
+        return ("no_candidate", None, None, None)
+
+    def cand(h):
+        src = h.get("_source") or {}
+        score = h.get("_score")
+        return (src.get("label"), src.get("resource"), None if score is None else float(score))
+
+    cands = [cand(h) for h in hits]
+    for label, eid, score in cands[:100]:
+        if label is not None and label.lower() == surface.lower():
+            return ("linked", label, eid, score)
+    return ("linked", *cands[0])
+
+
+def link_saved_responses(folder):
+    """Rows for surfaces with one distinct saved response, and the (doc_id, surface, ent_type) of all rows."""
+    r = load(folder, "search_responses")[["surface", "response"]].drop_duplicates()
+    per_surface = r.groupby("surface")["response"].apply(list).to_dict()
+    fixed, keys = [], []
+    for doc_id, s, t in _kept_mentions(folder):
+        keys.append((doc_id, s, t))
+        responses = per_surface.get(s, [])
+        if len(responses) == 0:
+            fixed.append((doc_id, s, t, "error", None, None, None))
+        elif len(responses) == 1:
+            fixed.append((doc_id, s, t, *_choice(s, responses[0])))
+    return fixed, keys, {s for s, v in per_surface.items() if len(v) > 1}

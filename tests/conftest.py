@@ -22,4 +22,4 @@ def data_dir(name: str) -> str:
     return os.path.join(root, name)
 
 
-FOLDERS = ["sf0.001", "odd"]
+FOLDERS = [f for f in os.environ.get("TEST_FOLDERS", "sf0.001,odd").split(",") if f]

@@ -43,3 +43,14 @@ def test_job_matches_brute_force(spark, name, folder):
     got = rows_of_spark(JOBS[name](spark, base))
     want = sorted((tuple(_norm(x, 6) for x in r) for r in getattr(brute, name)(base)), key=_key)
     assert diff(got, want) == ""
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_link_saved_responses(spark, folder):
+    base = data_dir(folder)
+    fixed, keys, several = brute.link_saved_responses(base)
+    rows = link.link_saved_responses(spark, base).collect()
+    assert sorted(map(repr, (tuple(r[:3]) for r in rows))) == sorted(map(repr, keys))
+    got = sorted((tuple(_norm(x, 6) for x in r) for r in rows if r["surface"] not in several), key=_key)
+    want = sorted((tuple(_norm(x, 6) for x in r) for r in fixed), key=_key)
+    assert diff(got, want) == ""
