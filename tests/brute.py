@@ -382,3 +382,95 @@ def link_saved_responses(folder):
         elif len(responses) == 1:
             fixed.append((doc_id, s, t, *_choice(s, responses[0])))
     return fixed, keys, {s for s, v in per_surface.items() if len(v) > 1}
+
+
+# ---------------------------------------------------------------- token rules
+
+
+def _sentences(folder):
+    t = load(folder, "parsed_tokens").drop_duplicates(["doc_id", "seg_id", "tok_id"])
+    t = t.sort_values(["doc_id", "seg_id", "tok_id"])
+    for key, g in t.groupby(["doc_id", "seg_id"], sort=False):
+        yield key, list(g.itertuples())
+
+
+def _join(tokens):
+    return "".join(t.word + (" " if t.space_after and i < len(tokens) - 1 else "") for i, t in enumerate(tokens))
+
+
+def extract_mentions(folder):
+    import unicodedata
+
+    labels = load(folder, "kb_labels")
+    gaz = defaultdict(set)
+    for r in labels.itertuples():
+        if r.ent_type is not None:
+            gaz[r.label].add(r.ent_type)
+    out = []
+    for (doc_id, seg_id), toks in _sentences(folder):
+        cands = []
+        for i in range(len(toks)):
+            for n in range(1, 5):
+                if i + n <= len(toks):
+                    text = _join(toks[i : i + n])
+                    for t in gaz.get(text, ()):
+                        cands.append((toks[i].tok_id, n, t, i, text))
+        cands.sort(key=lambda c: (c[0], -c[1], c[2]))
+        covered, last_end = set(), -1
+        for start, n, t, i, text in cands:
+            if start > last_end:
+                out.append((doc_id, int(seg_id), int(start), text, t))
+                last_end = start + n - 1
+                covered.update(range(i, i + n))
+        run = []
+        for i, tok in enumerate(toks + [None]):
+            ok = tok is not None and i not in covered and tok.word[:1] and unicodedata.category(tok.word[0]) == "Lu"
+            if ok and (not run or toks[run[-1]].tok_id + 1 == tok.tok_id):
+                run.append(i)
+                continue
+            if run:
+                out.append((doc_id, int(seg_id), int(toks[run[0]].tok_id), _join([toks[j] for j in run]), "NAME"))
+            run = [i] if ok else []
+    return out
+
+
+def attach_heads(folder):
+    out = []
+    for (doc_id, seg_id), toks in _sentences(folder):
+        n = len(toks)
+        is_chunk = [t.pos in ("DT", "JJ", "CD") or t.pos.startswith("NN") for t in toks]
+        is_verb = [t.pos.startswith("VB") for t in toks]
+        head = [t.tok_id for t in toks]
+        dep = ["ROOT"] * n
+        chunk = [None] * n
+        c, i = 0, 0
+        while i < n:
+            if not is_chunk[i]:
+                i += 1
+                continue
+            j = i
+            while j + 1 < n and is_chunk[j + 1]:
+                j += 1
+            for k in range(i, j + 1):
+                chunk[k] = c
+            for k in range(i, j):
+                head[k], dep[k] = toks[j].tok_id, "compound"
+            if j + 1 < n and is_verb[j + 1]:
+                head[j], dep[j] = toks[j + 1].tok_id, "nsubj"
+            elif i > 0 and is_verb[i - 1]:
+                head[j], dep[j] = toks[i - 1].tok_id, "attr" if toks[i - 1].lemma == "be" else "dobj"
+            elif i > 0 and toks[i - 1].pos == "IN":
+                head[j], dep[j] = toks[i - 1].tok_id, "pobj"
+            c += 1
+            i = j + 1
+        for k in range(n):
+            if toks[k].pos == "IN":
+                for m in range(k - 1, -1, -1):
+                    last_of_chunk = is_chunk[m] and (m + 1 >= n or not is_chunk[m + 1])
+                    if last_of_chunk or is_verb[m]:
+                        head[k], dep[k] = toks[m].tok_id, "prep"
+                        break
+        for k in range(n):
+            out.append((doc_id, int(seg_id), int(toks[k].tok_id), int(head[k]), dep[k], chunk[k]))
+    return out
+
