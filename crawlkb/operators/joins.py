@@ -1,4 +1,4 @@
-"""Join helpers: broadcast a side only after its size has been checked."""
+"""Join and partitioning helpers: checked broadcasts, partition counts for fan-out work."""
 
 from __future__ import annotations
 
@@ -20,3 +20,13 @@ def broadcast_if_small(df: DataFrame, max_rows: int = SMALL_TABLE_ROWS) -> DataF
     if cached.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(cached)
     return cached
+
+
+def work_partitions(spark) -> int:
+    """Partitions for data that is small on input but expands in later steps.
+
+    The session's shuffle partitions, and at least four per core, so adaptive
+    execution cannot fold a small input onto a few tasks before it fans out.
+    """
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(configured, 4 * spark.sparkContext.defaultParallelism)

@@ -92,7 +92,8 @@ def _matcher(bc, key: str):
                         out_doc.append(doc_id)
                         out_label.append(label)
                         out_id.append(eid)
-            yield pd.DataFrame({"doc_id": out_doc, "surface": out_label, "entity_id": out_id})
+            if out_doc:
+                yield pd.DataFrame({"doc_id": out_doc, "surface": out_label, "entity_id": out_id})
 
     return run
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from crawlkb.functions.literals import LINKED, NO_CANDIDATE, ERROR, decode_link_line
 from crawlkb.functions.text import has_ascii_punctuation, is_ascii, lower_terms
-from crawlkb.operators.joins import broadcast_if_small
+from crawlkb.operators.joins import broadcast_if_small, work_partitions
 from crawlkb.session import ship_package
 
 LINKABLE_TYPES = ("PERSON", "ORG", "GPE")
@@ -182,11 +182,11 @@ def surface_terms(surfaces: DataFrame, partitions: int | None = None) -> DataFra
     """``(surface, term)`` for each distinct term of each distinct surface.
 
     Distinct surfaces are few bytes but each fans out to many candidates, so they
-    are spread over ``partitions`` tasks by surface (default: four per core)
+    are spread over ``partitions`` tasks by surface (default: ``work_partitions``)
     instead of the few that adaptive execution would give their size alone.
     """
     distinct = surfaces.select("surface").distinct()
-    n = partitions or 4 * surfaces.sparkSession.sparkContext.defaultParallelism
+    n = partitions or work_partitions(surfaces.sparkSession)
     terms = distinct.select("surface", F.explode(F.array_distinct(lower_terms("surface"))).alias("term"))
     return terms.repartition(n, "surface")
 

@@ -182,7 +182,9 @@ def _greedy_keep(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 last_end = start + n - 1
             else:
                 keep.append(False)
-        yield pdf[keep]
+        kept = pdf[pd.Series(keep, index=pdf.index, dtype=bool)]
+        if len(kept):
+            yield kept
 
 
 def gazetteer_matches(tokens: DataFrame, gazetteer: DataFrame, max_len: int = MAX_MATCH_TOKENS) -> DataFrame:

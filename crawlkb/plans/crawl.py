@@ -80,8 +80,7 @@ def sentence_tokens(page_texts: DataFrame) -> DataFrame:
 
 
 def tokens_of_pages(p: DataFrame) -> DataFrame:
-    """Tokens of each page's visible text, pages spread over the cluster first."""
-    p = p.repartition(max(p.sparkSession.sparkContext.defaultParallelism, 1) * 4, "doc_id")
+    """Tokens of each page's visible text (pages as spread by ``pages``)."""
     return sentence_tokens(text.visible_text(p))
 
 

@@ -256,14 +256,19 @@ def approx_mention_quantiles(spark: SparkSession, base: str) -> DataFrame:
 # ---------------------------------------------------------------- end-to-end page jobs
 
 
-def mentions_of_pages(pages: DataFrame, labels: DataFrame) -> DataFrame:
-    """``(doc_id, html)`` pages to typed mentions, one per surface per sentence (the last type wins)."""
-    found = tagging.extract_mentions(crawl.tokens_of_pages(pages), labels.select("label", "ent_type"))
+def mentions_of_tokens(tokens: DataFrame, labels: DataFrame) -> DataFrame:
+    """Page tokens to typed mentions, one per surface per sentence (the last type wins)."""
+    found = tagging.extract_mentions(tokens, labels.select("label", "ent_type"))
     return found.groupBy("doc_id", "seg_id", "surface").agg(
         F.min("tok_id").alias("tok_id"), F.max_by("ent_type", "tok_id").alias("ent_type")
     ).select("doc_id", "seg_id", "tok_id", "surface", "ent_type")
 
 
+def mentions_of_pages(pages: DataFrame, labels: DataFrame) -> DataFrame:
+    """``(doc_id, html)`` pages to typed mentions."""
+    return mentions_of_tokens(crawl.tokens_of_pages(pages), labels)
+
+
 def page_mentions(spark: SparkSession, base: str) -> DataFrame:
     """Typed mentions of every page of ``base``."""
     return mentions_of_pages(crawl.pages(spark, base), _labels(spark, base))

@@ -75,8 +75,17 @@ def first_per_key(df: DataFrame, key: str = "doc_id") -> DataFrame:
 
 
 def unique_pages(records: DataFrame, key_header: str = KEY_HEADER) -> DataFrame:
-    """Pages from decoded records, one per document key (smallest file, offset)."""
-    return first_per_key(warc_pages(records, key_header)).select("doc_id", "html")
+    """Pages from decoded records, one per document key (smallest file, offset).
+
+    The records move once, hashed by key over enough tasks for the text work that
+    follows; the de-duplication window and every later per-page or per-sentence
+    step reuse that partitioning.
+    """
+    from crawlkb.operators.joins import work_partitions
+
+    pages = warc_pages(records, key_header)
+    pages = pages.repartition(work_partitions(records.sparkSession), "doc_id")
+    return first_per_key(pages).select("doc_id", "html")
 
 
 def filter_responses(pages: DataFrame) -> DataFrame:
