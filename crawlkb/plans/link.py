@@ -344,7 +344,7 @@ def learn_link_ranker(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- DuckDB statements of the results
 #
 # DuckDB statements of what the jobs above return, over views named after the
 # input tables. Tests compare each job with its statement.

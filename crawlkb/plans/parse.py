@@ -135,7 +135,7 @@ def explode_mention_lists(spark: SparkSession, base: str, max_list: int = 10_000
     return lists.select("doc_id", F.explode("mentions").alias("m")).select("doc_id", F.col("m.surface").alias("surface"))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- DuckDB statements of the results
 #
 # DuckDB statements of what the jobs above return, over views named after the
 # input tables. Tests compare each job with its statement.
