@@ -9,16 +9,14 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crawlkb.session import shared_dir, ship_package
+from crawlkb.operators.graph import connected_components
+from crawlkb.session import ship_package
 
 # Keyword sets up to this size are matched in one pass with a shipped automaton;
 # larger sets are matched in bounded chunks, one pass per chunk.
 MAX_KEYWORDS_PER_PASS = 2_000_000
 MAX_KEYWORD_CHARS_PER_PASS = 200_000_000
 
-# Label propagation stops after this many rounds even if labels still move.
-MAX_PROPAGATION_ROUNDS = 200
-
 
 def ambiguous_labels(labels: DataFrame) -> DataFrame:
     """Labels (exact strings) naming two or more entities, with the sorted ids."""
@@ -31,30 +29,22 @@ def ambiguous_labels(labels: DataFrame) -> DataFrame:
     )
 
 
-def label_entity_components(spark: SparkSession, labels: DataFrame) -> DataFrame:
+def label_entity_components(labels: DataFrame) -> DataFrame:
     """Connected components of the label-entity graph, named by their smallest entity id.
 
-    Min-label propagation: every entity starts as its own component; each round a
-    label takes the smallest component of its entities and each entity the
-    smallest of its labels. Rounds are checkpointed to the shared folder, and the
-    loop ends when no entity's component shrinks.
+    Entities that share a label are linked to the label's smallest entity, so a
+    label of many entities adds one link for each, and the star steps of
+    ``connected_components`` run until nothing moves, however long a chain is.
     """
-    shared_dir(spark)
-    edges = labels.select("label", "entity_id").distinct().checkpoint()
-    comp = edges.select("entity_id").distinct().withColumn("component", F.col("entity_id")).checkpoint()
-    for _ in range(MAX_PROPAGATION_ROUNDS):
-        by_label = edges.join(comp, "entity_id").groupBy("label").agg(F.min("component").alias("lc"))
-        new = edges.join(by_label, "label").groupBy("entity_id").agg(F.min("lc").alias("component")).checkpoint()
-        moved = (
-            new.alias("n")
-            .join(comp.alias("o"), "entity_id")
-            .where(F.col("n.component") < F.col("o.component"))
-            .limit(1)
-            .count()
-        )
-        comp = new
-        if moved == 0:
-            break
+    named = labels.select("label", "entity_id").where(F.col("entity_id").isNotNull()).distinct()
+    first = named.groupBy("label").agg(F.min("entity_id").alias("first"))
+    found = connected_components(named.join(first, "label").select("entity_id", "first"))
+    comp = (
+        named.select("entity_id")
+        .distinct()
+        .join(found.withColumnRenamed("node", "entity_id"), "entity_id", "left")
+        .select("entity_id", F.coalesce("component", "entity_id").alias("component"))
+    )
     sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
     return comp.join(sizes, "component").select("entity_id", "component", "component_size")
 

@@ -208,7 +208,7 @@ def ambiguous_labels(spark: SparkSession, base: str) -> DataFrame:
 
 
 def label_entity_components(spark: SparkSession, base: str) -> DataFrame:
-    return kb.label_entity_components(spark, _labels(spark, base))
+    return kb.label_entity_components(_labels(spark, base))
 
 
 def read_label_file(spark: SparkSession, base: str) -> DataFrame:

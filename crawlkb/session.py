@@ -11,6 +11,8 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -73,6 +75,11 @@ def job_dir(spark: SparkSession, job: str, *inputs: str) -> str:
     return f"{shared_dir(spark)}/jobs/{job}-{digest}"
 
 
+def run_dir(spark: SparkSession, job: str) -> str:
+    """A folder of its own for one run of a job, so no other run replaces tables that are still read."""
+    return f"{shared_dir(spark)}/runs/{job}-{uuid.uuid4().hex[:16]}"
+
+
 _SHIPPED: set[str] = set()
 
 
@@ -80,36 +87,20 @@ def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python workers (once per application).
 
     Jobs with pandas UDFs pickle their functions by reference, so executors need
-    the package; it is zipped into the shared folder and added with ``addPyFile``,
-    as ``--py-files`` would on submission.
+    the package. It is zipped beside the driver program and served to executors
+    with ``addPyFile``, whatever file system the checkpoint folder is on.
     """
-    import zipfile
-
     import crawlkb
 
     sc = spark.sparkContext
     if sc.applicationId in _SHIPPED:
         return
     root = os.path.dirname(os.path.abspath(crawlkb.__file__))
-    names = []
-    for folder, _, files in os.walk(root):
-        for f in files:
-            if f.endswith(".py"):
-                names.append(os.path.join(folder, f))
-    digest = hashlib.sha1()
-    for n in sorted(names):
-        with open(n, "rb") as fh:
-            digest.update(n.encode() + fh.read())
-    target = f"{shared_dir(spark)}/pyfiles/crawlkb-{digest.hexdigest()[:12]}.zip"
-    if target.startswith("file:"):
-        target = target[5:]
-    if "://" not in target:
-        os.makedirs(os.path.dirname(target), exist_ok=True)
-        if not os.path.exists(target):
-            tmp = f"{target}.{os.getpid()}.part"
-            with zipfile.ZipFile(tmp, "w", zipfile.ZIP_DEFLATED) as zf:
-                for n in sorted(names):
-                    zf.write(n, os.path.relpath(n, os.path.dirname(root)))
-            os.replace(tmp, target)
-        sc.addPyFile(target)
+    target = os.path.join(tempfile.mkdtemp(prefix="crawlkb-zip-"), "crawlkb.zip")
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as archive:
+        for folder, _, files in os.walk(root):
+            for name in sorted(f for f in files if f.endswith(".py")):
+                path = os.path.join(folder, name)
+                archive.write(path, os.path.relpath(path, os.path.dirname(root)))
+    sc.addPyFile(target)
     _SHIPPED.add(sc.applicationId)

@@ -3,7 +3,7 @@
 import brute
 import pytest
 from compare import _key, _norm, diff, rows_of_spark
-from conftest import FOLDERS, data_dir
+from folders import FOLDERS, data_dir
 
 from crawlkb.plans import crawl, link, parse, stream
 

@@ -1,6 +1,6 @@
 """The learned ranker, judged by held-out accuracy against the gold links."""
 
-from conftest import data_dir
+from folders import data_dir
 
 from crawlkb.plans import link
 

@@ -2,7 +2,7 @@
 
 import pytest
 from compare import diff, duckdb_over, rows_of_spark, rows_of_sql
-from conftest import FOLDERS, data_dir
+from folders import FOLDERS, data_dir
 
 from crawlkb.plans import link, parse
 

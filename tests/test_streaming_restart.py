@@ -5,7 +5,7 @@ import os
 import brute
 import pandas as pd
 from compare import _key, _norm, diff, rows_of_spark
-from conftest import data_dir
+from folders import data_dir
 
 from crawlkb.streaming import archive
 
