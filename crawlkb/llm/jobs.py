@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crawlkb.llm import encoding, packing, token_store
+from crawlkb.llm import encoding, near_text, near_vectors, nearest, packing, secrets, token_store
 from crawlkb.plans.tables import table
 from crawlkb.session import run_dir, shared_dir
 
@@ -35,3 +35,30 @@ def pack_sequences(docs: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFram
 def packed_documents(spark: SparkSession, base: str) -> DataFrame:
     """All documents packed into sequences of 4096 tokens."""
     return pack_sequences(table(spark, base, "documents"))
+
+
+def scanned_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Secrets in every document: counts by credential kind, a digest of their spans, and all spans as text."""
+    found = secrets.scan_secrets(table(spark, base, "documents"))
+    of_kind = lambda *kinds: F.filter("secret_spans", lambda s: s["kind"].isin(*kinds))
+    written = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    counts = [F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in secrets.KINDS[:3]]
+    digest = F.sha2(written(of_kind(*secrets.KINDS[:3])), 256).alias("base_sha256")
+    return found.select("doc_id", *counts, digest, written(F.col("secret_spans")).alias("spans"))
+
+
+def near_duplicate_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Groups of near-duplicate documents; one document of each group is marked as kept."""
+    found = near_text.near_duplicates(table(spark, base, "documents"))
+    return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, base: str) -> DataFrame:
+    """Links and groups of near-duplicate embeddings of one label; one vector of each group is marked as kept."""
+    found = near_vectors.near_duplicate_vectors(table(spark, base, "embeddings"))
+    return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def nearest_embeddings(spark: SparkSession, base: str) -> DataFrame:
+    """The 20 nearest others of every embedding whose id is divisible by 20."""
+    return nearest.nearest_neighbours(table(spark, base, "embeddings"), F.col("vec_id") % 20 == 0)

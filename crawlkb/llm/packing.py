@@ -147,10 +147,12 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
             .join(F.broadcast(meeting).alias("m"), near, "left")
             .select(F.col("p.piece_id").alias("asking"), F.col("p.size").alias("asked"), F.col("m.gap_range").alias("range"), (F.col("p.rank") + F.col("m.shift")).alias("rank"))
         )
-        met = left.where(~is_piece).join(asking, ["range", "rank"], "full").select(
-            F.coalesce("piece_id", "asking").alias("piece_id"), "sequence_id", F.coalesce("asked", "size").alias("size"), "free"
-        )
-        now = swept.where(F.col("rank").isNull()).select("piece_id", "sequence_id", "size", "free").unionByName(met).checkpoint()
+        columns = ["piece_id", "sequence_id", "size", "free"]
+        met = left.where(~is_piece).join(asking.where("range is not null"), ["range", "rank"], "left")
+        met = met.select(F.col("asking").alias("piece_id"), "sequence_id", F.coalesce("asked", "size").alias("size"), "free")
+        none = F.lit(None).cast("long")
+        unmet = asking.where("range is null").select(F.col("asking").alias("piece_id"), none.alias("sequence_id"), F.col("asked").alias("size"), none.alias("free"))
+        now = swept.where(F.col("rank").isNull()).select(columns).unionByName(met).unionByName(unmet).checkpoint()
         pair = F.col("piece_id").isNotNull() & F.col("sequence_id").isNotNull()
         placed.append(now.where(pair))
         waiting = now.where(F.col("sequence_id").isNull()).select("piece_id", "sequence_id", "size")
