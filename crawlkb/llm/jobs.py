@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crawlkb.llm import encoding, near_text, near_vectors, nearest, packing, secrets, token_store
+from crawlkb.llm import encoding, language, near_text, near_vectors, nearest, packing, secrets, segmentation, token_store, toxicity
 from crawlkb.plans.tables import table
-from crawlkb.session import run_dir, shared_dir
+from crawlkb.session import run_dir, shared_dir, ship_package
 
 SEQUENCE_TOKENS = 4096
 
@@ -62,3 +62,37 @@ def near_duplicate_embeddings(spark: SparkSession, base: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, base: str) -> DataFrame:
     """The 20 nearest others of every embedding whose id is divisible by 20."""
     return nearest.nearest_neighbours(table(spark, base, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def _share(parts: int) -> Column:
+    """A document's part of a fixed split by its id; null ids count as the text 'null'."""
+    return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("null"))) % parts
+
+
+def toxic_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Toxicity of every document; the fifth of the ids marked ``held_out`` plays no part in training."""
+    docs = table(spark, base, "documents")
+    model = toxicity.train(docs, table(spark, base, "labels").where(_share(5) != 0))
+    found = toxicity.score_toxicity(docs, model).select("doc_id", (_share(5) == 0).alias("held_out"), F.col("toxicity").alias("score"))
+    return found.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def document_languages(spark: SparkSession, base: str) -> DataFrame:
+    """Language of every document; the third of the ids marked ``held_out`` plays no part in training."""
+    docs = table(spark, base, "documents")
+    found = language.identify_languages(docs, language.train(docs.where(_share(3) != 1)))
+    return found.select("doc_id", (_share(3) == 1).alias("held_out"), F.col("language").alias("lang_pred"), F.col("confidence").alias("score"), "accepted")
+
+
+def document_segmentations(spark: SparkSession, base: str) -> DataFrame:
+    """The three best SentencePiece segmentations of every document, and a digest of the text each decodes to."""
+    ship_package(spark)
+    found = segmentation.encode_n_best(table(spark, base, "documents"))
+    return found.select(
+        "doc_id",
+        "rank",
+        "score",
+        (F.octet_length("ids") / 4).cast("long").alias("n_pieces"),
+        F.crc32("ids").alias("ids_crc32"),
+        F.crc32(segmentation.decode_pieces(F.col("ids")).cast("binary")).alias("text_crc32"),
+    )
