@@ -13,7 +13,9 @@ from __future__ import annotations
 import heapq
 import os
 import re
-from collections.abc import Iterator
+import sys
+from array import array
+from collections.abc import Iterable, Iterator
 from itertools import product
 from math import inf, log
 
@@ -24,8 +26,8 @@ from pyspark.sql import functions as F
 
 from crawlkb.session import ship_package
 
-WORD = re.compile("▁*[^▁]+|▁+")
-WORDS_KEPT = 500_000  # words a task remembers with their best segmentation before it starts afresh
+WORD = re.compile("\n|▁*[^▁\n]+|▁+")  # no piece joins a newline, or a space mark, to what stands before it
+WORDS_KEPT = 1_000_000  # words a task remembers with their best segmentation before it starts afresh
 
 
 def pieces_path(path: str | None = None) -> str:
@@ -33,6 +35,14 @@ def pieces_path(path: str | None = None) -> str:
     return path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 
+def packed(ids: Iterable[int]) -> bytes:
+    """Ids as unsigned 32-bit little-endian integers."""
+    found = array("I", ids)
+    if sys.byteorder == "big":
+        found.byteswap()
+    return found.tobytes()
+
+
 class Pieces(dict):
     """Each word's best segmentation: ``(ids, score, cost of the second best)``, found once and remembered."""
 
@@ -51,51 +61,68 @@ class Pieces(dict):
             # the file has merge ranks instead of log-probabilities; by Zipf's law a piece's frequency falls as its rank
             scores = {i: -log(2 + rank) for rank, i in enumerate(plain)}
         self.arcs = {self.texts[i]: (i, s) for i, s in scores.items()}
-        self.longest = max(map(len, self.arcs))
+        self.reach: dict[str, int] = {}  # by first two characters, the length of the longest piece
+        for text in self.arcs:
+            self.reach[text[:2]] = max(self.reach.get(text[:2], 1), len(text))
+        self.joined = {text[i : i + 2] for text in self.arcs for i in range(len(text) - 1)}  # characters side by side in some piece
+        for value in range(128):
+            self.texts[self.byte[value]] = chr(value)
         self.byte_score = min(scores.values()) - 1
 
-    def ending(self, word: str, end: int) -> list[tuple[int, tuple[int, ...], float]]:
-        """Arcs ``(start, ids, score)`` that end at a place; bytes stand in for a character without a piece."""
-        found = []
-        for start in range(max(0, end - self.longest), end):
-            piece = self.arcs.get(word[start:end])
-            if piece:
-                found.append((start, piece[:1], piece[1]))
-        if not found or found[-1][0] != end - 1:
-            ids = tuple(self.byte[b] for b in word[end - 1].encode("utf-8", "replace"))
-            found.append((end - 1, ids, len(ids) * self.byte_score))
-        return found
-
-    def forward(self, word: str) -> tuple[list[float], list[list]]:
-        """The best score of every prefix, and the arcs that end at each place."""
-        best, arcs = [0.0], [[]]
-        for end in range(1, len(word) + 1):
-            arcs.append(self.ending(word, end))
-            best.append(max(best[start] + score for start, _, score in arcs[-1]))
-        return best, arcs
+    def lattice(self, word: str) -> tuple[list[float], list[tuple[int, int, float, tuple[int, ...]]], list[int]]:
+        """Best score of every prefix; arcs ``(start, end, score, ids)`` by start; for each end, the number of its best arc.
+
+        Bytes stand in for a character without a piece of its own.
+        """
+        n, known = len(word), self.arcs.get
+        best, arcs, chosen = [0.0] + [-inf] * n, [], [0] * (n + 1)
+        for start in range(n):
+            here = best[start]
+            if word[start] not in self.arcs:
+                ids = tuple(self.byte[b] for b in word[start].encode("utf-8", "replace"))
+                arcs.append((start, start + 1, len(ids) * self.byte_score, ids))
+                if here + arcs[-1][2] > best[start + 1]:
+                    best[start + 1], chosen[start + 1] = here + arcs[-1][2], len(arcs) - 1
+            for end in range(start + 1, min(n, start + self.reach.get(word[start : start + 2], 1)) + 1):
+                piece = known(word[start:end])
+                if piece:
+                    score = piece[1]
+                    if here + score > best[end]:
+                        best[end], chosen[end] = here + score, len(arcs)
+                    arcs.append((start, end, score, piece[:1]))
+        return best, arcs, chosen
 
     def __missing__(self, word: str) -> tuple[bytes, float, float]:
-        best, arcs = self.forward(word)
-        ids, at, chosen = [], len(word), set()
+        if len(word) > 1 and word[-2:] not in self.joined:
+            # no piece crosses this place, so both sides choose for themselves
+            (left, score, gap), (right, more, other) = self[word[:-1]], self[word[-1]]
+            self[word] = left + right, score + more, min(gap, other)
+            return self[word]
+        best, arcs, chosen = self.lattice(word)
+        ids, at, used = [], len(word), set()
         while at:
-            start, own, _ = max(arcs[at], key=lambda a: best[a[0]] + a[2])
-            ids.append(own)
-            chosen.add((start, at))
-            at = start
+            used.add(chosen[at])
+            at, _, _, own = arcs[chosen[at]]
+            ids.extend(reversed(own))
         # every other segmentation has an arc that the best one lacks
         after, second = [-inf] * len(word) + [0.0], -inf
-        for end in range(len(word), 0, -1):
-            for start, _, score in arcs[end]:
-                after[start] = max(after[start], score + after[end])
-                if (start, end) not in chosen:
-                    second = max(second, best[start] + score + after[end])
-        found = np.array([i for own in reversed(ids) for i in own], "<u4").tobytes(), best[-1], best[-1] - second
+        for i in range(len(arcs) - 1, -1, -1):
+            start, end, score, _ = arcs[i]
+            rest = score + after[end]
+            if rest > after[start]:
+                after[start] = rest
+            if best[start] + rest > second and i not in used:
+                second = best[start] + rest
+        found = packed(reversed(ids)), best[-1], best[-1] - second
         self[word] = found
         return found
 
     def n_best(self, word: str, n: int) -> list[tuple[float, bytes]]:
         """The ``n`` best segmentations of a word, from an A-star search back from its end."""
-        best, arcs = self.forward(word)
+        best, arcs, _ = self.lattice(word)
+        ending: list[list] = [[] for _ in best]
+        for start, end, score, ids in arcs:
+            ending[end].append((start, score, ids))
         found, order = [], 0
         heap = [(-best[-1], 0, len(word), 0.0, None)]
         while heap and len(found) < n:
@@ -105,9 +132,9 @@ class Pieces(dict):
                 while path:
                     own, path = path
                     ids += own
-                found.append((-cost, np.array(ids, "<u4").tobytes()))
+                found.append((-cost, packed(ids)))
                 continue
-            for start, own, score in arcs[at]:
+            for start, score, own in ending[at]:
                 order += 1
                 heapq.heappush(heap, (-(best[start] + score + behind), order, start, score + behind, (own, path)))
         return found
