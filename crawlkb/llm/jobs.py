@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crawlkb.llm import encoding, language, near_text, near_vectors, nearest, packing, secrets, segmentation, token_store, toxicity
+from crawlkb.llm import encoding, language, near_text, near_vectors, nearest, packing, repeats, secrets, segmentation, token_store, toxicity
 from crawlkb.plans.tables import table
 from crawlkb.session import run_dir, shared_dir, ship_package
 
@@ -96,3 +96,9 @@ def document_segmentations(spark: SparkSession, base: str) -> DataFrame:
         F.crc32("ids").alias("ids_crc32"),
         F.crc32(segmentation.decode_pieces(F.col("ids")).cast("binary")).alias("text_crc32"),
     )
+
+
+def documents_without_repeats(spark: SparkSession, base: str) -> DataFrame:
+    """What is left of every document once 400-byte strings that occur twice are removed."""
+    found = repeats.remove_repeats(table(spark, base, "documents").select("doc_id", "text"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
