@@ -17,15 +17,16 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crawlkb.llm.membership import likely_in
 from crawlkb.llm.shingles import mix, shingle_set
 from crawlkb.operators.graph import connected_components
 from crawlkb.session import run_dir, ship_package
 
-# 40 bands of 5 minima: documents of similarity 0.75 share no band in 2 of 100,000 cases
-BANDS, ROWS = 40, 5
+# 32 bands of 4 minima: documents of similarity 0.75 share no band in 5 of a million cases
+BANDS, ROWS = 32, 4
 SIMILAR = 75  # percent of shared shingles from which documents are linked
-# Of 200 minima, equal ones that documents of similarity 0.75 have: 150 on average, under 118 in 1 of 10 million cases
-MIN_EQUAL_MINIMA = 118
+# Of 128 minima, equal ones that documents of similarity 0.75 have: 96 on average, under 70 in 1 of 10 million cases
+MIN_EQUAL_MINIMA = 70
 
 _rng = np.random.default_rng(8)
 _FACTOR = _rng.integers(1, 2**63, BANDS * ROWS, np.uint64) | np.uint64(1)
@@ -49,7 +50,7 @@ def _signatures(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             sets = [shingle_set(t) for t in rows["text"]]
             least = np.stack([minima(s) for s in sets])
             bands = least.reshape(len(sets), BANDS, ROWS).astype(np.uint64)
-            codes = np.zeros((len(sets), BANDS), np.uint64)
+            codes = np.tile(np.arange(BANDS, dtype=np.uint64), (len(sets), 1))
             for i in range(ROWS):
                 codes = mix(codes + bands[:, :, i])
             yield pd.DataFrame(
@@ -116,24 +117,24 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     # the signature of a class is that of any of its rows
     firsts = with_words.join(classes.select(*same_set, F.col("first").alias("doc_id")), [*same_set, "doc_id"]).dropDuplicates(["doc_id", *same_set])
 
-    banded = firsts.select("doc_id", F.posexplode("bands").alias("band", "code"))
-    buckets = banded.groupBy("band", "code").agg(F.min("doc_id").alias("a"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
-    shared = banded.join(buckets, ["band", "code"]).select("band", "code", "a", F.col("doc_id").alias("b")).checkpoint()
+    banded = firsts.select("doc_id", F.explode("bands").alias("code"))
+    buckets = banded.groupBy("code").agg(F.min("doc_id").alias("a"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
+    shared = banded.where(likely_in(buckets, "code")).join(buckets, "code").select("code", "a", F.col("doc_id").alias("b")).checkpoint()
 
     def links(pairs: DataFrame) -> DataFrame:
         likely = _agreeing(pairs, firsts, "minima", _minima_agree).checkpoint()
         asked = likely.select(F.col("a").alias("doc_id")).union(likely.select("b")).distinct()
-        sets = texts.join(asked, "doc_id").mapInPandas(_shingle_lists, "doc_id long, shingles binary")
+        # only the texts of documents in question are exchanged
+        sets = texts.where(likely_in(asked, "doc_id")).join(asked, "doc_id").mapInPandas(_shingle_lists, "doc_id long, shingles binary")
         return _agreeing(likely, sets, "shingles", _sets_agree).checkpoint()
 
     found = links(shared.where("a != b").select("a", "b").distinct())
-    joined = connected_components(found)
-    placed = shared.select("band", "code", F.col("b").alias("node")).join(joined, "node", "left")
+    placed = shared.select("code", F.col("b").alias("node")).join(connected_components(found), "node", "left")
     placed = placed.withColumn("component", F.coalesce("component", "node"))
-    apart = placed.groupBy("band", "code").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    open_buckets = placed.join(apart.select("band", "code"), ["band", "code"]).checkpoint()
+    apart = placed.groupBy("code").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    open_buckets = placed.join(apart.select("code"), "code").checkpoint()
     one, other = open_buckets.alias("p"), open_buckets.alias("q")
-    across = one.join(other, (F.col("p.band") == F.col("q.band")) & (F.col("p.code") == F.col("q.code")) & (F.col("p.component") < F.col("q.component")))
+    across = one.join(other, (F.col("p.code") == F.col("q.code")) & (F.col("p.component") < F.col("q.component")))
     found = found.union(links(across.select(F.col("p.node").alias("a"), F.col("q.node").alias("b")).distinct()))
 
     component = connected_components(found.union(members.select("first", "doc_id")))
