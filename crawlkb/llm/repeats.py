@@ -22,11 +22,12 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crawlkb.llm.membership import likely_in
 from crawlkb.llm.shingles import mix
 from crawlkb.session import run_dir, ship_package
 
 LENGTH = 400  # bytes of a string that must not occur twice
-REACH = 96  # a string's sampled place lies within its first bytes
+REACH = 160  # a string's sampled place lies within its first bytes
 STEPS = (8, 1)  # sizes of the smaller spans, in strings
 
 _rng = np.random.default_rng(10)
@@ -79,19 +80,29 @@ def spans(data: np.ndarray, hashes: Hashes) -> tuple[np.ndarray, np.ndarray, np.
 
 
 def _named(hashes: Hashes, first: np.ndarray, last: np.ndarray, place: np.ndarray, step: int) -> dict:
-    """A span's suffix name (with its distance from the sampled place, in steps) and its own name."""
-    suffix = hashes.of(place, place + LENGTH - REACH)
-    if step:
-        suffix += ((place - last) // step).astype(np.uint64)
-    own = mix(hashes.of(first, last + LENGTH) + (place - first).astype(np.uint64))
-    return {"first": first, "last": last, "place": place, "suffix": mix(suffix).view(np.int64), "name": own.view(np.int64)}
+    """A span's place in its text as one number, the name of what it shares with like spans, and its own name.
+
+    Strings whose distances from the sampled place are the same multiple of ``step``
+    share the bytes from the nearest one's start to the farthest one's end.
+    """
+    near = (place - last) // step * step
+    common = hashes.of(place - near, place - near - step + 1 + LENGTH) + near.astype(np.uint64)
+    own = hashes.of(first, last + LENGTH) + (place - first).astype(np.uint64)
+    span = first << 20 | (last - first) << 10 | (place - first)
+    return {"span": span, "suffix": mix(common).view(np.int64), "name": mix(own).view(np.int64)}
 
 
 def _data(text: str | None) -> np.ndarray:
     return np.frombuffer((text or "").encode("utf-8", "replace"), np.uint8)
 
 
-SPAN = "row long, first int, last int, place int, suffix long, name long"
+SPAN = "row long, span long, suffix long, name long"
+
+
+def _opened(span: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First string, last string and sampled place of spans."""
+    span = np.sort(np.asarray(span, np.int64))
+    return span >> 20, (span >> 20) + (span >> 10 & 1023), (span >> 20) + (span & 1023)
 
 
 def _all_spans(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -101,7 +112,7 @@ def _all_spans(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             data = _data(text)
             if len(data) >= LENGTH:
                 hashes = Hashes(data)
-                found.append(pd.DataFrame(_named(hashes, *spans(data, hashes), 0)).assign(row=row))
+                found.append(pd.DataFrame(_named(hashes, *spans(data, hashes), REACH)).assign(row=row))
             if len(found) == 500:
                 yield pd.concat(found)
                 found = []
@@ -114,7 +125,7 @@ def _smaller_spans(step: int):
         for batch in batches:
             found = []
             for row, text, open_spans in zip(batch["row"], batch["text"], batch["spans"]):
-                first, last, place = (np.array([s[k] for s in open_spans], np.int64) for k in ("first", "last", "place"))
+                first, last, place = _opened(open_spans)
                 # strings from first to last, cut where their distance from the sampled place is a multiple of the step
                 size = last - first + 1
                 string = np.repeat(first - np.cumsum(size) + size, size) + np.arange(size.sum())
@@ -133,22 +144,19 @@ def _smaller_spans(step: int):
     return cut
 
 
-def _without(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Each text without its repeated bytes; ``repeated`` has ``(first, last)`` strings."""
-    for batch in batches:
-        for at in range(0, len(batch), 500):
-            rows = batch.iloc[at : at + 500]
-            found = []
-            for text, repeated in zip(rows["text"], rows["repeated"]):
-                data = _data(text)
-                change = np.zeros(len(data) + 1, np.int32)
-                if repeated is not None:
-                    np.add.at(change, [r["first"] for r in repeated], 1)
-                    np.add.at(change, [r["last"] + LENGTH for r in repeated], -1)
-                gone = np.cumsum(change[:-1]) > 0
-                n_spans = np.count_nonzero(gone[1:] & ~gone[:-1]) + int(len(gone) > 0 and gone[0])
-                found.append((len(data), np.count_nonzero(gone), n_spans, data[~gone].tobytes()))
-            yield pd.concat([rows[["row"]].reset_index(drop=True), pd.DataFrame(found, columns=["n_bytes", "n_removed", "n_spans", "kept"])], axis=1)
+def _without(texts: pd.Series, repeated: pd.Series) -> pd.DataFrame:
+    """Each text's bytes without those that its repeated spans cover."""
+    found = []
+    for text, span in zip(texts, repeated):
+        data = _data(text)
+        change = np.zeros(len(data) + 1, np.int32)
+        if span is not None:
+            first, last, _ = _opened(span)
+            np.add.at(change, first, 1)
+            np.add.at(change, last + LENGTH, -1)
+        gone = np.cumsum(change) > 0
+        found.append((np.count_nonzero(gone), np.count_nonzero(gone[:-1] & ~gone[1:]), data[~gone[:-1]].tobytes()))
+    return pd.DataFrame(found, columns=["n_removed", "n_spans", "kept"], index=texts.index)
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
@@ -174,18 +182,25 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     for level, step in enumerate((*STEPS, 0)):
         found.write.parquet(f"{path}/spans-{level}")
         named = spark.read.parquet(f"{path}/spans-{level}")
-        names = named.repartition("suffix").groupBy("suffix", "name").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("row", "first", "last", "place")).alias("one"))
+        names = named.groupBy("suffix", "name").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("row", "span")).alias("one"))
         suffixes = names.groupBy("suffix").agg(F.count(F.lit(1)).alias("names"), F.sum("n").alias("spans")).where("spans > 1")
-        classes = names.join(suffixes, "suffix").select("suffix", "name", "n", "one", "names").checkpoint()
-        whole = named.join(classes.where("n > 1").select("suffix", "name"), ["suffix", "name"]).select("row", "first", "last")
+        classes = names.join(suffixes, "suffix").select("name", "n", "one", "names").checkpoint()
+        twice = classes.where("n > 1").select("name")
+        whole = named.where(likely_in(twice, "name")).join(twice, "name").select("row", "span")
         repeated = whole if repeated is None else repeated.unionByName(whole)
         if step:
             # one span of each name speaks for all
-            open_spans = classes.where("names > 1").select("one.*").groupBy("row").agg(F.collect_list(F.struct("first", "last", "place")).alias("spans"))
-            found = texts.join(open_spans, "row").mapInPandas(_smaller_spans(step), SPAN)
-    by_row = repeated.groupBy("row").agg(F.collect_list(F.struct("first", "last")).alias("repeated"))
-    cleaned = texts.join(by_row, "row", "left").mapInPandas(_without, "row long, n_bytes long, n_removed long, n_spans long, kept binary")
-    return numbered.join(cleaned.withColumnRenamed("row", "repeats_row"), "repeats_row").drop("repeats_row")
+            open_spans = classes.where("names > 1").select("one.*").groupBy("row").agg(F.collect_list("span").alias("spans")).checkpoint()
+            found = texts.where(likely_in(open_spans, "row")).join(open_spans, "row").mapInPandas(_smaller_spans(step), SPAN)
+    by_row = repeated.groupBy("row").agg(F.collect_list("span").alias("repeated")).withColumnRenamed("row", "repeats_row").checkpoint()
+    touched = likely_in(by_row, "repeats_row")
+    columns = numbered.drop("repeats_row").columns
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes")
+    cut = F.pandas_udf(_without, "n_removed long, n_spans long, kept binary")(F.col("text").cast("string"), "repeated")
+    some = numbered.where(touched).join(by_row, "repeats_row", "left").withColumn("repeats_cut", cut).select(*columns, size, "repeats_cut.*")
+    none = F.lit(0).cast("long")
+    whole = F.coalesce(F.col("text").cast("string").cast("binary"), F.lit("").cast("binary"))
+    return some.unionByName(numbered.where(~touched).select(*columns, size, none.alias("n_removed"), none.alias("n_spans"), whole.alias("kept")))
 
 
 def as_text(kept):
