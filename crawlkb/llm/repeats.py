@@ -182,6 +182,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     for level, step in enumerate((*STEPS, 0)):
         found.write.parquet(f"{path}/spans-{level}")
         named = spark.read.parquet(f"{path}/spans-{level}")
+        again = named.groupBy("suffix").count().where("count > 1").select("suffix").checkpoint()
+        named = named.where(likely_in(again, "suffix"))
         names = named.groupBy("suffix", "name").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("row", "span")).alias("one"))
         suffixes = names.groupBy("suffix").agg(F.count(F.lit(1)).alias("names"), F.sum("n").alias("spans")).where("spans > 1")
         classes = names.join(suffixes, "suffix").select("name", "n", "one", "names").checkpoint()
