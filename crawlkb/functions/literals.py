@@ -36,7 +36,11 @@ _BAD = (False, None, None, UNREADABLE, None, None, None)
 
 def _literal(text: str):
     try:
-        return True, ast.literal_eval(text)
+        value = ast.literal_eval(text)
+        # an escape such as \ud800 gives half a character, which no table can hold
+        if isinstance(value, tuple):
+            "".join(v for v in value if isinstance(v, str)).encode()
+        return True, value
     except (ValueError, SyntaxError, TypeError, MemoryError, RecursionError):
         return False, None
 

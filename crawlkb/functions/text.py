@@ -29,7 +29,7 @@ def col(c: str | Column) -> Column:
 
 def strip_ws(c: str | Column) -> Column:
     """Remove leading and trailing whitespace (Python ``str.strip()``)."""
-    return F.regexp_replace(col(c), rf"\A{WS}+|{WS}+\z", "")
+    return F.regexp_replace(col(c), rf"\A{WS}++|(?<!{WS}){WS}++\z", "")
 
 
 def collapse_ws(c: str | Column) -> Column:
@@ -51,9 +51,9 @@ def is_ascii(c: str | Column) -> Column:
 
 
 def header_value(block: str | Column, name: str) -> Column:
-    """Trimmed value of the first ``name:`` line of a CRLF header block, else NULL."""
-    raw = F.regexp_substr(col(block), F.lit(rf"(?<=(?:\A|\r\n){name}:)[^\r\n]*"))
-    return strip_ws(raw)
+    """Trimmed value of the first ``name:`` line of a CRLF header block, empty if it has none; NULL without the line."""
+    line = rf"(?:\A|\r\n){name}:([^\r\n]*)"
+    return F.when(col(block).rlike(line), strip_ws(F.regexp_extract(col(block), line, 1)))
 
 
 def after_blank_lines(c: str | Column, n: int) -> Column:
@@ -119,16 +119,16 @@ def decode_references(c: str | Column) -> Column:
             rest = F.substring(p, len(ref) + 1, 1 << 30)
             out = F.concat(F.lit(value), rest)
             expr = F.when(cond, out) if expr is None else expr.when(cond, out)
-        dec = F.regexp_extract(p, r"^&#([0-9]{1,8});", 1)
-        hexa = F.regexp_extract(p, r"^&#[xX]([0-9a-fA-F]{1,8});", 1)
+        dec = F.regexp_extract(p, r"^&#0*([0-9]{1,8});", 1)
+        hexa = F.regexp_extract(p, r"^&#[xX]0*([0-9a-fA-F]{1,8});", 1)
         dec_char = _code_point(dec.cast("long"))
         hex_char = _code_point(F.conv(hexa, 16, 10).cast("long"))
         expr = expr.when(
             (dec != "") & dec_char.isNotNull(),
-            F.concat(dec_char, F.regexp_replace(p, r"^&#[0-9]{1,8};", "")),
+            F.concat(dec_char, F.regexp_replace(p, r"^&#[0-9]+;", "")),
         ).when(
             (hexa != "") & hex_char.isNotNull(),
-            F.concat(hex_char, F.regexp_replace(p, r"^&#[xX][0-9a-fA-F]{1,8};", "")),
+            F.concat(hex_char, F.regexp_replace(p, r"^&#[xX][0-9a-fA-F]+;", "")),
         )
         return expr.otherwise(p)
 

@@ -115,12 +115,12 @@ def stream_daily_record_counts(spark: SparkSession, records_path: str, out: str)
 
 
 def first_copies(records: DataFrame) -> DataFrame:
-    """Keyed records with re-crawled copies and repeated rows dropped.
+    """Keyed records with re-crawled copies and repeated rows dropped, however late they arrive.
 
-    Copies of a document carry its WARC-Date, so de-duplication state is kept per
-    key until the watermark passes that date, not forever.
+    The stream remembers every key it has seen. On a cluster, keep that state on
+    disk with Spark's RocksDB state store.
     """
-    return keyed_records(records).withWatermark("event_time", LATENESS).dropDuplicatesWithinWatermark(["doc_id"])
+    return keyed_records(records).dropDuplicates(["doc_id"])
 
 
 def stream_dedupe_records(spark: SparkSession, records_path: str, out: str) -> DataFrame:
