@@ -81,3 +81,13 @@ def _decode_lines(lines: pd.Series) -> pd.DataFrame:
 def decode_link_line(line: str | Column) -> Column:
     """Struct column with the decoded fields of a stage line (see ``DECODED_LINK``)."""
     return _decode_lines(F.col(line) if isinstance(line, str) else line)
+
+
+def decode_strings(line: str | Column, n: int) -> Column:
+    """The strings of a printed tuple of ``n`` strings, as mention and relation files hold; NULL for any other line."""
+
+    def decode(lines: pd.Series) -> pd.Series:
+        found = [_literal(v)[1] if v is not None else None for v in lines]
+        return pd.Series([list(v) if isinstance(v, tuple) and len(v) == n and all(isinstance(x, str) for x in v) else None for v in found], dtype="object")
+
+    return F.pandas_udf(decode, "array<string>")(F.col(line) if isinstance(line, str) else line)

@@ -5,21 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Dimension tables at or below this many rows are shipped to every task.
-SMALL_TABLE_ROWS = 1_000_000
+# Tables up to this size are shipped to every task.
+SMALL_TABLE_BYTES = 128 << 20
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = SMALL_TABLE_ROWS) -> DataFrame:
-    """Hint a broadcast when ``df`` has at most ``max_rows`` rows, else leave it to the planner.
+def broadcast_if_small(df: DataFrame, max_bytes: int = SMALL_TABLE_BYTES) -> DataFrame:
+    """Hint a broadcast when the values of ``df`` take at most ``max_bytes``, else leave the join to the planner.
 
-    The count runs on a cached copy, so the side is computed once. Above the bound
-    the join stays a shuffle join, which adaptive execution may still convert when
-    the runtime size turns out small.
+    The size is summed up where the rows are, on a cached copy, so a small side is
+    computed once. A larger one is released and joined by a shuffle.
     """
     cached = df.cache()
-    if cached.limit(max_rows + 1).count() <= max_rows:
+    text = [F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in df.dtypes if kind in ("string", "binary")]
+    row = sum(text, F.lit(16 * len(df.columns)))
+    if (cached.agg(F.sum(row.cast("long"))).first()[0] or 0) <= max_bytes:
         return F.broadcast(cached)
-    return cached
+    cached.unpersist()
+    return df
 
 
 def work_partitions(spark) -> int:

@@ -2,20 +2,13 @@
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crawlkb.functions.text import ALNUM
 from crawlkb.operators.graph import connected_components
-from crawlkb.session import ship_package
-
-# Keyword sets up to this size are matched in one pass with a shipped automaton;
-# larger sets are matched in bounded chunks, one pass per chunk.
-MAX_KEYWORDS_PER_PASS = 2_000_000
-MAX_KEYWORD_CHARS_PER_PASS = 200_000_000
+from crawlkb.operators.joins import broadcast_if_small
+from crawlkb.session import save_stage
 
 
 def ambiguous_labels(labels: DataFrame) -> DataFrame:
@@ -49,67 +42,49 @@ def label_entity_components(labels: DataFrame) -> DataFrame:
     return comp.join(sizes, "component").select("entity_id", "component", "component_size")
 
 
-# Automata built in this Python worker, by broadcast key (one kept at a time).
-_AUTOMATA: dict[str, object] = {}
+# A piece of text: a whole run of letters and digits, or any other single character.
+PIECE = rf"({ALNUM}++|[^\p{{L}}\p{{Nd}}])"
+GRAMS = (1, 2, 4, 8)  # lengths of the strings by which pieces of labels and pages meet
 
 
-def _automaton(bc, key: str):
-    import ahocorasick
+def _pieces(c: str):
+    return F.explode(F.array_distinct(F.regexp_extract_all(F.col(c), F.lit(PIECE), 1)))
 
-    if key not in _AUTOMATA:
-        auto = ahocorasick.Automaton()
-        for label, ids in bc.value.items():
-            auto.add_word(label, (label, ids))
-        auto.make_automaton()
-        _AUTOMATA.clear()
-        _AUTOMATA[key] = auto
-    return _AUTOMATA[key]
 
+def keyword_anchors(labels: DataFrame) -> DataFrame:
+    """``(label, anchor)``: the piece of each label that fewest labels share, words before other characters."""
+    parts = labels.where(F.col("label") != "").select("label").distinct().select("label", _pieces("label").alias("piece"))
+    shared = parts.groupBy("piece").agg(F.count(F.lit(1)).alias("n"))
+    order = F.struct(~F.col("piece").rlike(ALNUM), "n", -F.length("piece"), "piece")
+    return parts.join(shared, "piece").groupBy("label").agg(F.min_by("piece", order).alias("anchor"))
 
-def _matcher(bc, key: str):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        auto = _automaton(bc, key)
-        for pdf in batches:
-            out_doc, out_label, out_id = [], [], []
-            for doc_id, html in zip(pdf["doc_id"], pdf["html"]):
-                if not html:
-                    continue
-                found = {}
-                for _, (label, ids) in auto.iter(html):
-                    found[label] = ids
-                for label, ids in found.items():
-                    for eid in ids:
-                        out_doc.append(doc_id)
-                        out_label.append(label)
-                        out_id.append(eid)
-            if out_doc:
-                yield pd.DataFrame({"doc_id": out_doc, "surface": out_label, "entity_id": out_id})
 
-    return run
+def pieces_with_anchors(pieces: DataFrame, anchors: DataFrame) -> DataFrame:
+    """``(piece, anchor)`` for every distinct piece of the pages and every anchor within it.
+
+    They meet on the anchor's first 8, 4, 2 or 1 characters, whichever it has.
+    """
+    grams = F.concat(*[F.regexp_extract_all("piece", F.lit(rf"(?s)(?=(.{{{n}}}))"), 1) for n in GRAMS])
+    by_gram = pieces.distinct().select("piece", F.explode(F.array_distinct(grams)).alias("gram"))
+    size = F.greatest(*[F.when(F.length("anchor") >= n, n).otherwise(1) for n in GRAMS])
+    wanted = anchors.select("anchor").distinct().withColumn("gram", F.col("anchor").substr(F.lit(1), size))
+    return by_gram.join(wanted, "gram").where(F.col("piece").contains(F.col("anchor"))).select("piece", "anchor")
 
 
-def tag_keywords(spark: SparkSession, pages: DataFrame, labels: DataFrame) -> DataFrame:
+def tag_keywords(pages: DataFrame, labels: DataFrame) -> DataFrame:
     """``(doc_id, surface, entity_id)`` for every keyword label occurring verbatim in a page.
 
-    Matching is case-sensitive and includes markup. Each task runs an Aho-Corasick
-    automaton over its pages, so the text is scanned once whatever the number of
-    keywords. The keyword list is shipped to tasks only in chunks whose row count
-    and total length have been checked.
+    Matching is case-sensitive and includes markup; a label may start or end within
+    a word. Each label is looked up by one piece of it among the distinct pieces of
+    all pages. A label that is a single piece is then found; longer ones are
+    confirmed on the text of the pages that hold their piece.
     """
-    ship_package(spark)
-    keywords = labels.select("label", "entity_id").where(F.col("label") != "").distinct()
-    grouped = keywords.groupBy("label").agg(F.array_sort(F.collect_list("entity_id")).alias("ids"))
-    stats = grouped.agg(F.count(F.lit(1)).alias("n"), F.sum(F.length("label")).alias("chars")).first()
-    n, chars = int(stats["n"] or 0), int(stats["chars"] or 0)
-    if n == 0:
-        return spark.createDataFrame([], "doc_id string, surface string, entity_id string")
-    passes = max(1, -(-n // MAX_KEYWORDS_PER_PASS), -(-chars // MAX_KEYWORD_CHARS_PER_PASS))
-    schema = "doc_id string, surface string, entity_id string"
-    result = None
-    for part in range(passes):
-        chunk = grouped if passes == 1 else grouped.where(F.pmod(F.xxhash64("label"), F.lit(passes)) == part)
-        mapping = {r["label"]: list(r["ids"]) for r in chunk.toLocalIterator()}
-        bc = spark.sparkContext.broadcast(mapping)
-        found = pages.select("doc_id", "html").mapInPandas(_matcher(bc, uuid.uuid4().hex), schema=schema)
-        result = found if result is None else result.unionByName(found)
-    return result
+    anchors = keyword_anchors(labels)
+    held = broadcast_if_small(pieces_with_anchors(pages.select(_pieces("html").alias("piece")), anchors))
+    anchored = pages.select("doc_id", _pieces("html").alias("piece")).join(held, "piece").select("doc_id", "anchor").distinct()
+    likely = save_stage(anchored.join(anchors, "anchor"), "keywords")
+    whole = F.col("label") == F.col("anchor")
+    asked = likely.where(~whole).groupBy("doc_id").agg(F.collect_list("label").alias("labels"))
+    confirmed = pages.join(asked, "doc_id").select("doc_id", "html", F.explode("labels").alias("label")).where(F.col("html").contains(F.col("label")))
+    found = likely.where(whole).select("doc_id", "label").unionByName(confirmed.select("doc_id", "label"))
+    return found.join(labels.select("label", "entity_id").distinct(), "label").select("doc_id", F.col("label").alias("surface"), "entity_id")

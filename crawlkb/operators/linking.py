@@ -8,7 +8,7 @@ Spark turns into a group limit applied before and after the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crawlkb.functions.literals import LINKED, NO_CANDIDATE, ERROR, decode_link_line
@@ -178,52 +178,52 @@ def build_label_index(labels: DataFrame) -> DataFrame:
     return postings.join(dfs, "term").select("term", "label", "entity_id", weight.alias("weight"))
 
 
-def surface_terms(surfaces: DataFrame, partitions: int | None = None) -> DataFrame:
-    """``(surface, term)`` for each distinct term of each distinct surface.
+def surface_sets(surfaces: DataFrame) -> DataFrame:
+    """``(surface, terms)``: each distinct surface with its distinct terms, sorted and joined by spaces.
 
-    Distinct surfaces are few bytes but each fans out to many candidates, so they
-    are spread over ``partitions`` tasks by surface (default: ``work_partitions``)
-    instead of the few that adaptive execution would give their size alone.
+    Surfaces of the same terms have the same candidates, so these are searched once.
     """
-    distinct = surfaces.select("surface").distinct()
-    n = partitions or work_partitions(surfaces.sparkSession)
-    terms = distinct.select("surface", F.explode(F.array_distinct(lower_terms("surface"))).alias("term"))
-    return terms.repartition(n, "surface")
+    terms = F.array_join(F.array_sort(F.array_distinct(lower_terms("surface"))), " ")
+    return surfaces.select("surface").distinct().withColumn("terms", terms)
 
 
-def scored_candidates(surfaces: DataFrame, index: DataFrame) -> DataFrame:
-    """Every label document sharing a term with a surface, with its summed weight.
+def scored_candidates(sets: DataFrame, index: DataFrame) -> DataFrame:
+    """``(terms, label, entity_id, total_weight)``: every label document that shares a term with a set.
 
-    With an index of checked small size broadcast to the surface tasks, the sum
-    and the ranking after it run where the surfaces already are, with no shuffle
-    of the candidate pairs; a larger index is joined on the term by a shuffle.
+    Sets are few bytes but each fans out to many candidates, so they are spread over
+    ``work_partitions`` tasks. With an index of checked small size broadcast to these,
+    the sum and the ranking after it run where the sets already are; a larger index is
+    joined on the term by a shuffle.
     """
+    single = sets.select("terms", F.explode(F.split("terms", " ")).alias("term"))
     return (
-        surface_terms(surfaces)
+        single.repartition(work_partitions(sets.sparkSession), "terms")
         .join(broadcast_if_small(index), "term")
-        .groupBy("surface", "label", "entity_id")
+        .groupBy("terms", "label", "entity_id")
         .agg(F.sum("weight").alias("total_weight"))
     )
 
 
-def rank_candidates(scored: DataFrame, k: int | None = TOP_K) -> DataFrame:
-    """Rank per surface by score desc, entity_id, label; keep ranks ``1..k``."""
-    w = Window.partitionBy("surface").orderBy(F.desc("total_weight"), "entity_id", "label")
-    ranked = scored.withColumn("rank", F.row_number().over(w))
-    if k is not None:
-        ranked = ranked.where(F.col("rank") <= k)
-    return ranked.select(
-        "surface",
-        "rank",
-        "label",
-        "entity_id",
-        (F.col("total_weight") / F.lit(float(WEIGHT_SCALE))).alias("score"),
-    )
+def rank_candidates(scored: DataFrame, k: int = TOP_K) -> DataFrame:
+    """Rank per set of terms by score desc, entity_id, label; keep ranks ``1..k``."""
+    w = Window.partitionBy("terms").orderBy(F.desc("total_weight"), "entity_id", "label")
+    return scored.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
 
 
 def search_candidates(surfaces: DataFrame, index: DataFrame, k: int = TOP_K) -> DataFrame:
-    """Top-``k`` label candidates per distinct surface: ``(surface, rank, label, entity_id, score)``."""
-    return rank_candidates(scored_candidates(surfaces, index), k)
+    """Top-``k`` label candidates per distinct surface: ``(surface, rank, label, entity_id, score)``.
+
+    A single term's candidates are its own part of the index, ranked as it is; only
+    sets of several terms need sums.
+    """
+    named = surface_sets(surfaces)
+    sets = named.select("terms").distinct()
+    several = F.col("terms").contains(" ")
+    alone = index.select(F.col("term").alias("terms"), "label", "entity_id", F.col("weight").alias("total_weight"))
+    alone = alone.join(sets.where(~several), "terms", "left_semi")
+    ranked = rank_candidates(alone, k).unionByName(rank_candidates(scored_candidates(sets.where(several), index), k))
+    score = (F.col("total_weight") / F.lit(float(WEIGHT_SCALE))).alias("score")
+    return named.join(ranked, "terms").select("surface", "rank", "label", "entity_id", score)
 
 
 def _is_match(match: str):
@@ -239,17 +239,12 @@ def _is_match(match: str):
 def choose_link(candidates: DataFrame, match: str = "ignore_case", k: int = TOP_K) -> DataFrame:
     """One candidate per surface: the best-ranked match within the top ``k``, else rank 1.
 
-    The window is keyed by surface like the ranking before it, so it reuses that
-    partitioning instead of shuffling again.
+    Each task first reduces a surface's candidates to one, so only choices move.
     """
     m = F.coalesce(_is_match(match), F.lit(False))
-    order = F.when(m & (F.col("rank") <= k), 0).otherwise(1)
-    w = Window.partitionBy("surface").orderBy(order, "rank")
-    return (
-        candidates.withColumn("_pick", F.row_number().over(w))
-        .where(F.col("_pick") == 1)
-        .drop("_pick")
-    )
+    order = F.struct(F.when(m & (F.col("rank") <= k), 0).otherwise(1), F.col("rank"))
+    rest = [c for c in candidates.columns if c != "surface"]
+    return candidates.groupBy("surface").agg(F.min_by(F.struct(*rest), order).alias("c")).select("surface", "c.*")
 
 
 def attach_links(mentions: DataFrame, chosen: DataFrame) -> DataFrame:
@@ -378,9 +373,3 @@ def link_with_responses(mentions: DataFrame, responses: DataFrame, k: int = TOP_
         F.col("c.entity_id").alias("entity_id"),
         F.col("c.score").alias("score"),
     )
-
-
-def save_index(spark: SparkSession, index: DataFrame, path: str) -> DataFrame:
-    """Write the index and read it back, so later searches start from the saved table."""
-    index.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)

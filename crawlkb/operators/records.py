@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crawlkb.functions.text import strip_ws
+from crawlkb.functions.text import is_blank, strip_ws
 from crawlkb.sources.warc import KEY_HEADER, blank_body, body, first_per_key, warc_headers
 
 def non_empty_key():
@@ -42,13 +42,9 @@ def dedupe_recrawled_records(records: DataFrame, key_header: str = KEY_HEADER) -
 
 
 def response_pages(records: DataFrame) -> DataFrame:
-    """Keyed ``response`` records with a non-empty URL, one per key, with the raw body."""
-    pages = (
-        warc_headers(records)
-        .where(non_empty_key() & (F.col("warc_type") == "response") & F.col("url").isNotNull() & (F.col("url") != ""))
-        .select("file", "offset", "doc_id", "url", body().alias("html"))
-    )
-    return first_per_key(pages)
+    """Keyed ``response`` records with a non-empty URL: ``(file, offset, doc_id, url, html)``; repeats stay."""
+    keyed = warc_headers(records).where(non_empty_key() & (F.col("warc_type") == "response"))
+    return keyed.where(F.col("url") != "").select("file", "offset", "doc_id", "url", body().alias("html"))
 
 
 def host_of(url: str = "url"):
@@ -62,25 +58,20 @@ def host_page_counts(records: DataFrame) -> DataFrame:
     The aggregation combines map-side, so one host serving a large share of the
     crawl adds one partial row per task, not its pages.
     """
+    sizes = response_pages(records).select("file", "offset", "doc_id", "url", F.length("html").alias("n_chars"))
     return (
-        response_pages(records)
+        first_per_key(sizes)
         .groupBy(host_of().alias("host"))
-        .agg(F.count(F.lit(1)).alias("n_pages"), F.sum(F.length("html")).cast("long").alias("n_chars"))
+        .agg(F.count(F.lit(1)).alias("n_pages"), F.sum("n_chars").cast("long").alias("n_chars"))
     )
 
 
 def peek_pages(records: DataFrame, id_contains: str = "-0000-", n: int = 1) -> DataFrame:
-    """The trimmed bodies of the first ``n`` response pages whose key contains a substring."""
-    pages = (
-        warc_headers(records)
-        .where(
-            non_empty_key()
-            & F.col("doc_id").contains(id_contains)
-            & (F.col("warc_type") == "response")
-            & F.col("url").isNotNull()
-            & (F.col("url") != "")
-        )
-        .select("file", "offset", "doc_id", strip_ws(body()).alias("html"))
-        .where(F.col("html") != "")
-    )
-    return first_per_key(pages).select("doc_id", "html").orderBy("doc_id").limit(n)
+    """The trimmed bodies of the first ``n`` response pages whose key contains a substring.
+
+    The pages are chosen by key and position alone; only theirs are trimmed.
+    """
+    pages = response_pages(records).where(F.col("doc_id").contains(id_contains) & ~is_blank("html"))
+    first = pages.groupBy("doc_id").agg(F.min(F.struct("file", "offset")).alias("at")).orderBy("doc_id").limit(n)
+    chosen = pages.join(F.broadcast(first.select("doc_id", "at.*")), ["doc_id", "file", "offset"])
+    return chosen.dropDuplicates(["doc_id"]).select("doc_id", strip_ws("html").alias("html"))

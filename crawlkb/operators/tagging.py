@@ -6,15 +6,11 @@ is keyed by the sentence ``(doc_id, seg_id)`` so a sentence is the unit of work.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crawlkb.functions.text import ALNUM, join_words
 from crawlkb.operators.joins import broadcast_if_small
-from crawlkb.session import ship_package
 
 SENTENCE = ["doc_id", "seg_id"]
 NO_ENTITY = "O"
@@ -165,44 +161,36 @@ def token_ngrams(tokens: DataFrame, max_len: int = MAX_MATCH_TOKENS) -> DataFram
     ).where(F.col("text").isNotNull())
 
 
-def _greedy_keep(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Keep a match when it starts after the end of every kept match before it.
+def _non_overlapping(matches):
+    """Of matches sorted by start, those that start after the end of every kept one before them."""
 
-    Input is sorted by sentence and start, one candidate per start; the scan keeps
-    only the current sentence and the end of its last kept match.
-    """
-    sentence, last_end = None, -1
-    for pdf in batches:
-        keep = []
-        for doc, seg, start, n in zip(pdf["doc_id"], pdf["seg_id"], pdf["start"], pdf["n"]):
-            if (doc, seg) != sentence:
-                sentence, last_end = (doc, seg), -1
-            if start > last_end:
-                keep.append(True)
-                last_end = start + n - 1
-            else:
-                keep.append(False)
-        kept = pdf[pd.Series(keep, index=pdf.index, dtype=bool)]
-        if len(kept):
-            yield kept
+    def step(kept, match):
+        end = (match["start"] + match["n"] - 1).alias("end")
+        more = F.struct(end, F.concat(kept["matches"], F.array(match)).alias("matches"))
+        return F.when(match["start"] > kept["end"], more).otherwise(kept)
+
+    none = F.struct(F.lit(-1).alias("end"), F.filter(matches, lambda m: F.lit(False)).alias("matches"))
+    return F.aggregate(matches, none, step, lambda kept: kept["matches"])
 
 
 def gazetteer_matches(tokens: DataFrame, gazetteer: DataFrame, max_len: int = MAX_MATCH_TOKENS) -> DataFrame:
     """Non-overlapping gazetteer matches: by start, longest first, then type.
 
     ``gazetteer`` is ``(label, ent_type)``. Token runs are equi-joined to labels on
-    their text; at each start only the first candidate can survive, so one per
-    start goes to the ordered scan, which streams each sorted partition.
+    their text; at each start only the longest can survive. Matches that overlap
+    form a chain, and each chain, a few words long as a rule, is resolved by itself.
     """
-    gaz = gazetteer.where(F.col("ent_type").isNotNull()).select(
-        F.col("label").alias("text"), "ent_type"
-    ).distinct()
-    cands = token_ngrams(tokens, max_len).join(gaz, "text")
-    best = Window.partitionBy(*SENTENCE, "start").orderBy(F.desc("n"), "ent_type")
-    first = cands.withColumn("_r", F.row_number().over(best)).where("_r = 1").drop("_r")
-    ship_package(tokens.sparkSession)
-    ordered = first.repartition(*SENTENCE).sortWithinPartitions(*SENTENCE, "start")
-    return ordered.mapInPandas(_greedy_keep, schema=ordered.schema)
+    typed = gazetteer.where(F.col("ent_type").isNotNull())
+    types = typed.groupBy(F.col("label").alias("text")).agg(F.min("ent_type").alias("ent_type"))
+    found = token_ngrams(tokens, max_len).join(broadcast_if_small(types), "text")
+    longest = found.groupBy(*SENTENCE, "start").agg(F.max(F.struct("n", "text", "ent_type")).alias("m"))
+    longest = longest.select(*SENTENCE, "start", "m.*")
+    order = Window.partitionBy(*SENTENCE).orderBy("start")
+    reach = F.max(F.col("start") + F.col("n") - 1).over(order.rowsBetween(Window.unboundedPreceding, -1))
+    linked = longest.withColumn("_new", F.when(F.col("start") <= reach, 0).otherwise(1))
+    chains = linked.withColumn("_chain", F.sum("_new").over(order)).groupBy(*SENTENCE, "_chain")
+    sorted_chain = chains.agg(F.array_sort(F.collect_list(F.struct("start", "n", "text", "ent_type"))).alias("m"))
+    return sorted_chain.select(*SENTENCE, F.explode(_non_overlapping(F.col("m"))).alias("m")).select(*SENTENCE, "m.*")
 
 
 def extract_mentions(tokens: DataFrame, gazetteer: DataFrame | None = None) -> DataFrame:
@@ -211,19 +199,18 @@ def extract_mentions(tokens: DataFrame, gazetteer: DataFrame | None = None) -> D
     Returns ``(doc_id, seg_id, tok_id, surface, ent_type)`` with ``tok_id`` the first token.
     """
     t = tokens.select(*SENTENCE, "tok_id", "word", "space_after")
-    if gazetteer is not None:
-        kept = gazetteer_matches(t, gazetteer)
-        covered = kept.select(*SENTENCE, F.explode(F.sequence("start", F.col("start") + F.col("n") - 1)).alias("tok_id"))
-        typed = kept.select(*SENTENCE, F.col("start").alias("tok_id"), F.col("text").alias("surface"), "ent_type")
-        free = t.join(covered, [*SENTENCE, "tok_id"], "left_anti")
+    if gazetteer is None:
+        t = t.withColumn("match", F.lit(None).cast("struct<start: int, text: string, ent_type: string>"))
     else:
-        typed = None
-        free = t
-    caps = free.where(F.col("word").rlike(r"^\p{Lu}"))
-    order = Window.partitionBy(*SENTENCE).orderBy("tok_id")
-    islands = caps.withColumn("_island", F.col("tok_id") - F.row_number().over(order))
-    names = islands.groupBy(*SENTENCE, "_island").agg(
+        tok_id = F.explode(F.sequence("start", F.col("start") + F.col("n") - 1)).alias("tok_id")
+        covered = gazetteer_matches(t, gazetteer).select(*SENTENCE, tok_id, F.struct("start", "text", "ent_type").alias("match"))
+        t = t.join(covered, [*SENTENCE, "tok_id"], "left")
+    named = t.withColumn("_free", F.col("match").isNull()).where(~F.col("_free") | F.col("word").rlike(r"^\p{Lu}"))
+    order = Window.partitionBy(*SENTENCE, "_free").orderBy("tok_id")
+    spans = named.withColumn("_span", F.coalesce("match.start", F.col("tok_id") - F.row_number().over(order)))
+    words = join_words(F.array_sort(F.collect_list(F.struct("tok_id", "word", "space_after"))))
+    return spans.groupBy(*SENTENCE, "_free", "_span").agg(
         F.min("tok_id").alias("_first"),
-        join_words(F.array_sort(F.collect_list(F.struct("tok_id", "word", "space_after")))).alias("surface"),
-    ).select(*SENTENCE, F.col("_first").alias("tok_id"), "surface", F.lit("NAME").alias("ent_type"))
-    return names if typed is None else typed.unionByName(names)
+        F.coalesce(F.first("match.text"), words).alias("surface"),
+        F.coalesce(F.first("match.ent_type"), F.lit("NAME")).alias("ent_type"),
+    ).select(*SENTENCE, F.col("_first").alias("tok_id"), "surface", "ent_type")

@@ -13,13 +13,14 @@ from pyspark.sql import functions as F
 from crawlkb.operators import records as rec
 from crawlkb.operators import text
 from crawlkb.plans.tables import records
-from crawlkb.session import job_dir
+from crawlkb.session import save_stage
 from crawlkb.sources import warc
 
 
 def pages(spark: SparkSession, base: str) -> DataFrame:
     """``(doc_id, html)``: one page per key, spread over the cluster for text work."""
-    return warc.unique_pages(records(spark, base))
+    found = records(spark, base)
+    return warc.unique_pages(found, in_place=found.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism)
 
 
 def warc_pages(spark: SparkSession, base: str) -> DataFrame:
@@ -68,9 +69,7 @@ def host_page_counts(spark: SparkSession, base: str) -> DataFrame:
 
 def dedupe_recrawled_records(spark: SparkSession, base: str) -> DataFrame:
     """First copy per document key with its copy count, saved as a table."""
-    out = job_dir(spark, "dedupe_recrawled_records", base)
-    rec.dedupe_recrawled_records(records(spark, base)).write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    return save_stage(rec.dedupe_recrawled_records(records(spark, base)), "dedupe_recrawled_records")
 
 
 def sentence_tokens(page_texts: DataFrame) -> DataFrame:
@@ -79,16 +78,6 @@ def sentence_tokens(page_texts: DataFrame) -> DataFrame:
     return text.tokenize(text.split_sentences(flat))
 
 
-def tokens_of_pages(p: DataFrame) -> DataFrame:
-    """Tokens of each page's visible text (pages as spread by ``pages``)."""
-    return sentence_tokens(text.visible_text(p))
-
-
-def page_tokens(spark: SparkSession, base: str) -> DataFrame:
-    """Tokens of every page's visible text."""
-    return tokens_of_pages(pages(spark, base))
-
-
 def sentence_text_from_tokens(tokens: DataFrame) -> DataFrame:
     """One sentence per ``(doc_id, seg_id)``: words in order, each followed by its space."""
     pieces = F.transform(

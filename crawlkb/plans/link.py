@@ -7,17 +7,21 @@ same shape from raw text files.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crawlkb.functions.literals import LINKED
 from crawlkb.operators import evaluation as ev
-from crawlkb.operators import kb, linking, stats, tagging
+from crawlkb.operators import kb, linking, stats, tagging, text
 from crawlkb.plans import crawl
 from crawlkb.plans.tables import table
-from crawlkb.session import job_dir
+from crawlkb.session import job_dir, run_dir, save_stage
 from crawlkb.sources.lines import read_label_file as read_label_lines
 from crawlkb.sources.lines import write_label_file, write_tsv
+from crawlkb.sources.warc import unique_pages
 
 # Types linked by the page job: the linker's three plus untyped capitalised names.
 PAGE_LINK_TYPES = (*linking.LINKABLE_TYPES, "NAME")
@@ -37,11 +41,10 @@ def _links(spark: SparkSession, base: str) -> DataFrame:
 def decode_link_lines(spark: SparkSession, base: str) -> DataFrame:
     """Typed links from the stage lines; unreadable lines go to a rejects table."""
     decoded = _decoded(spark, base).cache()
-    out = job_dir(spark, "decode_link_lines", base)
-    linking.unreadable_lines(decoded).write.mode("overwrite").parquet(f"{out}/rejects")
-    linking.readable_links(decoded).write.mode("overwrite").parquet(f"{out}/links")
+    save_stage(linking.unreadable_lines(decoded), "decode_link_lines-rejects")
+    links = save_stage(linking.readable_links(decoded), "decode_link_lines")
     decoded.unpersist()
-    return spark.read.parquet(f"{out}/links")
+    return links
 
 
 def filter_resolved_links(spark: SparkSession, base: str) -> DataFrame:
@@ -66,10 +69,9 @@ def accept_links(spark: SparkSession, base: str) -> DataFrame:
     Unreadable lines are quarantined with their file and line number.
     """
     decoded = _decoded(spark, base).cache()
-    out = job_dir(spark, "accept_links", base)
-    linking.unreadable_lines(decoded).write.mode("overwrite").parquet(f"{out}/quarantine")
-    accepted = linking.accept_links(linking.readable_links(decoded)).cache()
-    write_tsv(accepted, ["doc_id", "surface", "entity_id"], f"{out}/accepted.tsv")
+    save_stage(linking.unreadable_lines(decoded), "accept_links-quarantine")
+    accepted = save_stage(linking.accept_links(linking.readable_links(decoded)), "accept_links")
+    write_tsv(accepted, ["doc_id", "surface", "entity_id"], run_dir(spark, "accept_links-tsv"))
     decoded.unpersist()
     return accepted
 
@@ -148,9 +150,22 @@ def _labels(spark: SparkSession, base: str) -> DataFrame:
 
 
 def label_index(spark: SparkSession, base: str) -> DataFrame:
-    """The label index, built once per input folder and saved for later searches."""
-    path = job_dir(spark, "label_index", base)
-    return linking.save_index(spark, linking.build_label_index(_labels(spark, base)), path)
+    """The label index, built once for the label files as they are and saved for later searches.
+
+    The index is written to a folder of its own; a small table, written last, says
+    where it is. Changed label files give another key, so a new index.
+    """
+    labels = _labels(spark, base)
+    file = F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+    state = labels.select(file.alias("file")).distinct().agg(F.sum(F.col("file").cast("decimal(38,0)"))).first()[0]
+    place = job_dir(spark, "label_index", base, str(state))
+    try:
+        return spark.read.parquet(spark.read.parquet(place).first().path)
+    except (AnalysisException, AttributeError):  # not built yet, or not to the end
+        path = run_dir(spark, "label_index")
+        linking.build_label_index(labels).write.parquet(path)
+        spark.createDataFrame([(path,)], "path string").coalesce(1).write.mode("overwrite").parquet(place)
+        return spark.read.parquet(path)
 
 
 def build_label_index(spark: SparkSession, base: str) -> DataFrame:
@@ -166,12 +181,9 @@ def candidate_blowup_surfaces(spark: SparkSession, base: str) -> DataFrame:
 
 
 def link_mentions(spark: SparkSession, base: str) -> DataFrame:
-    """Link every kept mention by BM25 label search; the links stage table is replaced."""
+    """Link every kept mention by BM25 label search, saved as a links stage table."""
     mentions = table(spark, base, "mentions")
-    links = linking.link_mentions(mentions, label_index(spark, base))
-    out = job_dir(spark, "link_mentions", base)
-    links.write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    return save_stage(linking.link_mentions(mentions, label_index(spark, base)), "link_mentions")
 
 
 def _responses(spark: SparkSession, base: str) -> DataFrame:
@@ -193,11 +205,9 @@ def choose_link(spark: SparkSession, base: str, match: str = "ignore_case", k: i
 
 
 def link_saved_responses(spark: SparkSession, base: str) -> DataFrame:
-    """Link kept mentions with the saved responses; the links stage table is replaced."""
+    """Link kept mentions with the saved responses, saved as a links stage table."""
     links = linking.link_with_responses(table(spark, base, "mentions"), _responses(spark, base))
-    out = job_dir(spark, "link_saved_responses", base)
-    links.write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    return save_stage(links, "link_saved_responses")
 
 
 # ---------------------------------------------------------------- knowledge base
@@ -213,13 +223,13 @@ def label_entity_components(spark: SparkSession, base: str) -> DataFrame:
 
 def read_label_file(spark: SparkSession, base: str) -> DataFrame:
     """Write the label list as a tab-separated file and read it back with its schema."""
-    path = job_dir(spark, "read_label_file", base) + "/labels.tsv"
+    path = run_dir(spark, "read_label_file")
     write_label_file(_labels(spark, base), path)
     return read_label_lines(spark, path)
 
 
 def tag_keywords(spark: SparkSession, base: str) -> DataFrame:
-    return kb.tag_keywords(spark, crawl.pages(spark, base), _labels(spark, base))
+    return kb.tag_keywords(crawl.pages(spark, base), _labels(spark, base))
 
 
 # ---------------------------------------------------------------- mention profiles
@@ -264,21 +274,34 @@ def mentions_of_tokens(tokens: DataFrame, labels: DataFrame) -> DataFrame:
     ).select("doc_id", "seg_id", "tok_id", "surface", "ent_type")
 
 
-def mentions_of_pages(pages: DataFrame, labels: DataFrame) -> DataFrame:
-    """``(doc_id, html)`` pages to typed mentions."""
-    return mentions_of_tokens(crawl.tokens_of_pages(pages), labels)
-
+def mentions_of_pages(pages: DataFrame, labels: DataFrame, page_text: Callable[[DataFrame], DataFrame] = text.visible_text) -> DataFrame:
+    """``(doc_id, html)`` pages to typed mentions.
 
-def page_mentions(spark: SparkSession, base: str) -> DataFrame:
-    """Typed mentions of every page of ``base``."""
-    return mentions_of_pages(crawl.pages(spark, base), _labels(spark, base))
-
-
-def extract_page_mentions(spark: SparkSession, base: str) -> DataFrame:
-    """The crawl job: archive records to a saved mentions stage table."""
-    out = job_dir(spark, "extract_page_mentions", base)
-    page_mentions(spark, base).write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    The tokens are saved first, as label matches and capitalised runs both read them.
+    """
+    return mentions_of_tokens(save_stage(crawl.sentence_tokens(page_text(pages)), "page_tokens"), labels)
+
+
+def extract_page_mentions(
+    spark: SparkSession,
+    base: str,
+    records: DataFrame | None = None,
+    page_text: Callable[[DataFrame], DataFrame] = text.visible_text,
+    find_mentions: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
+    """The crawl job: archive records to a saved mentions stage table.
+
+    ``records`` are those of ``base``, or others such as ``read_archives`` returns.
+    ``page_text`` turns pages ``(doc_id, html)`` into ``(doc_id, text)``, and
+    ``find_mentions`` texts into ``(doc_id, surface, ent_type)`` rows, for users who
+    have a trained model; without it, labels and capital letters decide.
+    """
+    pages = crawl.pages(spark, base) if records is None else unique_pages(records)
+    if find_mentions is None:
+        mentions = mentions_of_pages(pages, _labels(spark, base), page_text)
+    else:
+        mentions = find_mentions(page_text(pages))
+    return save_stage(mentions, "page_mentions")
 
 
 def link_page_mentions(mentions: DataFrame, index: DataFrame) -> DataFrame:
@@ -289,15 +312,19 @@ def link_page_mentions(mentions: DataFrame, index: DataFrame) -> DataFrame:
     return linking.accept_links(links)
 
 
-def link_pages(spark: SparkSession, base: str) -> DataFrame:
+def link_pages(
+    spark: SparkSession,
+    base: str,
+    records: DataFrame | None = None,
+    page_text: Callable[[DataFrame], DataFrame] = text.visible_text,
+    find_mentions: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
     """The flagship job: archive pages to accepted ``(doc_id, surface, entity_id)`` links.
 
-    The mentions stage is saved first, as the crawl job does: linking reads it
-    twice (distinct surfaces to search, every row to attach), and the saved table
-    keeps the page pipeline from running twice or being recomputed after a lost
-    executor.
+    Options are those of ``extract_page_mentions``. The mentions stage is saved
+    first: linking reads it twice (distinct surfaces to search, every row to attach).
     """
-    mentions = extract_page_mentions(spark, base)
+    mentions = extract_page_mentions(spark, base, records, page_text, find_mentions)
     return link_page_mentions(mentions, label_index(spark, base))
 
 
@@ -332,16 +359,15 @@ def learn_link_ranker(spark: SparkSession, base: str) -> DataFrame:
     candidates = ranking.with_context(ranking.candidate_features(hits), _responses(spark, base), _mentions(spark, base))
     rows = ranking.training_rows(keys, candidates).cache()
     model = ranking.fit_ranker(rows.where("train"))
-    model.write().overwrite().save(job_dir(spark, "learn_link_ranker", base) + "/model")
+    model.write().save(run_dir(spark, "learn_link_ranker-model"))
     test_rows = rows.where(~F.col("train"))
     report = ranking.held_out_accuracy(ranking.rank_with_rule(test_rows), keys, "rule").unionByName(
         ranking.held_out_accuracy(ranking.rank_with_model(model, test_rows), keys, "ranker")
     )
-    out = job_dir(spark, "learn_link_ranker", base) + "/report"
-    report.write.mode("overwrite").parquet(out)
+    report = save_stage(report, "learn_link_ranker")
     rows.unpersist()
     keys.unpersist()
-    return spark.read.parquet(out)
+    return report
 
 
 # ---------------------------------------------------------------- DuckDB statements of the results

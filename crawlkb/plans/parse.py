@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +11,8 @@ from crawlkb.operators import relations as rel
 from crawlkb.operators import tagging, text
 from crawlkb.plans import crawl
 from crawlkb.plans.tables import table
-from crawlkb.session import job_dir
+from crawlkb.session import save_stage
+from crawlkb.sources.warc import unique_pages
 
 
 def _tokens(spark: SparkSession, base: str) -> DataFrame:
@@ -73,10 +76,8 @@ def preposition_relations(spark: SparkSession, base: str) -> DataFrame:
 
 
 def extract_relations_from_parse(spark: SparkSession, base: str) -> DataFrame:
-    """Relations from the parser output, written as a table that replaces earlier output."""
-    out = job_dir(spark, "extract_relations_from_parse", base)
-    rel.relations_from_parse(_tokens(spark, base), _spans(spark, base)).write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    """Relations from the parser output, saved as a stage table."""
+    return save_stage(rel.relations_from_parse(_tokens(spark, base), _spans(spark, base)), "extract_relations_from_parse")
 
 
 def typed_relations(spark: SparkSession, base: str) -> DataFrame:
@@ -89,9 +90,7 @@ def normalize_relations(spark: SparkSession, base: str) -> DataFrame:
 
 def clean_relations(spark: SparkSession, base: str) -> DataFrame:
     """Typed, whitespace-normalised relations, written as the cleaned relations table."""
-    out = job_dir(spark, "clean_relations", base)
-    rel.clean_relations(table(spark, base, "relation_rows")).write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    return save_stage(rel.clean_relations(table(spark, base, "relation_rows")), "clean_relations")
 
 
 def relation_counts(spark: SparkSession, base: str) -> DataFrame:
@@ -103,22 +102,26 @@ def parse_pages(tokens: DataFrame, lexicon: DataFrame) -> DataFrame:
     return rel.attach_heads(tagging.annotate_tokens(tokens, lexicon, keep=("space_after",)))
 
 
-def extract_relations(spark: SparkSession, base: str) -> DataFrame:
+def extract_relations(
+    spark: SparkSession,
+    base: str,
+    records: DataFrame | None = None,
+    page_text: Callable[[DataFrame], DataFrame] = text.visible_text,
+) -> DataFrame:
     """The relation job: pages to cleaned, typed ``(doc_id, subject, object_type, object)``.
 
     Visible text, sentences and tokens; lexicon tags; shallow heads; chunk spans
     merged into tokens; subject-object pattern; typed objects; clean text.
+    ``records`` are those of ``base``, or others such as ``read_archives`` returns;
+    ``page_text`` turns pages ``(doc_id, html)`` into ``(doc_id, text)``.
     """
-    tokens = crawl.page_tokens(spark, base)
-    parsed = parse_pages(tokens, table(spark, base, "word_lexicon"))
+    pages = crawl.pages(spark, base) if records is None else unique_pages(records)
+    parsed = parse_pages(crawl.sentence_tokens(page_text(pages)), table(spark, base, "word_lexicon"))
     parsed = parsed.select(
         "doc_id", "seg_id", "tok_id", "word", "space_after", "ent_type", "head_id", "dep", "chunk_id"
-    ).cache()
-    spans = rel.chunk_spans(parsed)
-    out = job_dir(spark, "extract_relations", base)
-    rel.relations_from_parse(parsed, spans).write.mode("overwrite").parquet(out)
-    parsed.unpersist()
-    return spark.read.parquet(out)
+    )
+    parsed = save_stage(parsed, "parsed_pages")
+    return save_stage(rel.relations_from_parse(parsed, rel.chunk_spans(parsed)), "extract_relations")
 
 
 def explode_mention_lists(spark: SparkSession, base: str, max_list: int = 10_000) -> DataFrame:

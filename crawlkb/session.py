@@ -14,7 +14,7 @@ import tempfile
 import uuid
 import zipfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _LOCAL_DIRS: dict[str, str] = {}
 
@@ -80,6 +80,18 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/runs/{job}-{uuid.uuid4().hex[:16]}"
 
 
+def save_stage(df: DataFrame, job: str) -> DataFrame:
+    """Save a stage table in a folder of its own and read it back.
+
+    What reads the table starts from the saved rows, also after an executor is
+    lost, and no later run replaces it. Remove ``runs`` in the shared folder when no
+    result is in use.
+    """
+    path = run_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 _SHIPPED: set[str] = set()
 
 

@@ -13,6 +13,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from crawlkb.functions.literals import decode_strings
+from crawlkb.session import ship_package
+
 # The most input splits whose line offsets are shipped to every task.
 MAX_BROADCAST_BLOCKS = 2_000_000
 
@@ -90,8 +93,23 @@ def read_label_file(spark: SparkSession, path: str) -> DataFrame:
     Each line splits at its first tab; spaces, quotes and non-ASCII letters survive.
     """
     parts = F.split(F.col("value"), "\t", 2)
-    df = spark.read.text(path).select(
+    df = spark.read.option("lineSep", "\n").text(path).select(
         F.get(parts, 0).alias("label"),
         F.get(parts, 1).alias("entity_id"),
     )
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in LABEL_FILE_SCHEMA.fields])
+
+
+MENTION_FIELDS = ("doc_id", "surface", "ent_type")
+RELATION_FIELDS = ("doc_id", "subject", "object_type", "object")
+
+
+def read_tuples(spark: SparkSession, path: str, fields: tuple[str, ...]) -> DataFrame:
+    """Read a stage file of printed tuples: ``(file, line_no, line)`` and one column per field.
+
+    ``MENTION_FIELDS`` and ``RELATION_FIELDS`` name those of the mention and relation
+    stages. An unreadable line has NULL in every field.
+    """
+    ship_package(spark)
+    found = read_lines(spark, path, "\n").withColumn("values", decode_strings("line", len(fields)))
+    return found.select("file", "line_no", "line", *[F.get("values", i).alias(name) for i, name in enumerate(fields)])

@@ -74,18 +74,23 @@ def first_per_key(df: DataFrame, key: str = "doc_id") -> DataFrame:
     return df.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
 
 
-def unique_pages(records: DataFrame, key_header: str = KEY_HEADER) -> DataFrame:
-    """Pages from decoded records, one per document key (smallest file, offset).
+def unique_pages(records: DataFrame, key_header: str = KEY_HEADER, in_place: bool = False) -> DataFrame:
+    """Pages ``(doc_id, html)`` from decoded records, one per document key (smallest file, offset).
 
-    The records move once, hashed by key over enough tasks for the text work that
-    follows; the de-duplication window and every later per-page or per-sentence
-    step reuse that partitioning.
+    With ``in_place``, for input that already lies in enough partitions, only the keys
+    are exchanged to find repeated ones; pages of other keys stay where they are
+    read. Otherwise the records move once, hashed by key over enough tasks for the
+    text work that follows, which also brings copies together.
     """
-    from crawlkb.operators.joins import work_partitions
+    from crawlkb.operators.joins import broadcast_if_small, work_partitions
 
     pages = warc_pages(records, key_header)
-    pages = pages.repartition(work_partitions(records.sparkSession), "doc_id")
-    return first_per_key(pages).select("doc_id", "html")
+    if not in_place:
+        pages = pages.repartition(work_partitions(records.sparkSession), "doc_id")
+        return first_per_key(pages).select("doc_id", "html")
+    again = broadcast_if_small(pages.groupBy("doc_id").count().where("count > 1").select("doc_id"))
+    copies = first_per_key(pages.join(again, "doc_id", "left_semi"))
+    return pages.join(again, "doc_id", "left_anti").select("doc_id", "html").unionByName(copies.select("doc_id", "html"))
 
 
 def filter_responses(pages: DataFrame) -> DataFrame:
@@ -116,6 +121,15 @@ def read_warc(spark: SparkSession, path: str, delimiter: str = DEFAULT_DELIMITER
     return numbered.select("file", F.col("line_no").alias("seq"), F.make_valid_utf8("value").alias("record"))
 
 
+def read_archives(spark: SparkSession, path: str) -> DataFrame:
+    """Archive files as decoded records ``(file, offset, record, n_bytes)``, as the page jobs take them.
+
+    ``offset`` is the record's position in its file, counted in records.
+    """
+    found = read_warc(spark, path).withColumnRenamed("seq", "offset")
+    return found.withColumn("n_bytes", F.octet_length("record"))
+
+
 def blank_body(record: str = "record"):
     """True when the body after the second blank CRLF line is absent or whitespace."""
     return is_blank(after_blank_lines(record, 2))
