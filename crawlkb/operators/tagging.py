@@ -199,13 +199,14 @@ def extract_mentions(tokens: DataFrame, gazetteer: DataFrame | None = None) -> D
     Returns ``(doc_id, seg_id, tok_id, surface, ent_type)`` with ``tok_id`` the first token.
     """
     t = tokens.select(*SENTENCE, "tok_id", "word", "space_after")
+    capitals = t.where(F.col("word").rlike(r"^\p{Lu}"))
     if gazetteer is None:
-        t = t.withColumn("match", F.lit(None).cast("struct<start: int, text: string, ent_type: string>"))
+        named = capitals.withColumn("match", F.lit(None).cast("struct<start: int, text: string, ent_type: string>"))
     else:
         tok_id = F.explode(F.sequence("start", F.col("start") + F.col("n") - 1)).alias("tok_id")
         covered = gazetteer_matches(t, gazetteer).select(*SENTENCE, tok_id, F.struct("start", "text", "ent_type").alias("match"))
-        t = t.join(covered, [*SENTENCE, "tok_id"], "left")
-    named = t.withColumn("_free", F.col("match").isNull()).where(~F.col("_free") | F.col("word").rlike(r"^\p{Lu}"))
+        named = capitals.join(covered, [*SENTENCE, "tok_id"], "full")
+    named = named.withColumn("_free", F.col("match").isNull())
     order = Window.partitionBy(*SENTENCE, "_free").orderBy("tok_id")
     spans = named.withColumn("_span", F.coalesce("match.start", F.col("tok_id") - F.row_number().over(order)))
     words = join_words(F.array_sort(F.collect_list(F.struct("tok_id", "word", "space_after"))))
