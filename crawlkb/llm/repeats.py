@@ -16,6 +16,7 @@ form a span, so the work goes from spans to single strings:
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -32,6 +33,7 @@ STEPS = (8, 1)  # sizes of the smaller spans, in strings
 
 _rng = np.random.default_rng(10)
 _BYTE = _rng.integers(0, 2**63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
+_EIGHT = _rng.integers(2**62, 2**63, dtype=np.uint64)
 _BASE = int(_rng.integers(2**62, 2**63)) | 5
 _POWERS: list[np.ndarray] = []
 
@@ -65,13 +67,14 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(behind[:n], ahead[width - 1 : width - 1 + n])
 
 
-def spans(data: np.ndarray, hashes: Hashes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def spans(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """First string, last string and sampled place of each span of a text."""
     if len(data) < LENGTH:
         return (np.zeros(0, np.int64),) * 3
-    at = np.arange(len(data) - 7)
+    at = np.arange(len(data) - 7, dtype=np.uint64)
+    eight = np.ndarray(len(at), "<u8", data, strides=(1,))  # the 8 bytes from each place on, as a number
     # the hash and, to choose the leftmost of equal ones, the place
-    order = (hashes.of(at, at + 8) & np.uint64(~0xFFFFFF & (2**64 - 1))) | (at & 0xFFFFFF).astype(np.uint64)
+    order = (mix(eight + _EIGHT) & np.uint64(~0xFFFFFF & (2**64 - 1))) | (at & np.uint64(0xFFFFFF))
     least = _sliding_minimum(order, REACH)[: len(data) - LENGTH + 1]
     first = np.concatenate([[0], np.flatnonzero(least[1:] != least[:-1]) + 1])
     last = np.concatenate([first[1:], [len(least)]]) - 1
@@ -97,6 +100,15 @@ def _data(text: str | None) -> np.ndarray:
 
 
 SPAN = "row long, span long, suffix long, name long"
+TEXTS = 500  # texts whose spans leave a task together
+
+
+def _together(found: Iterator[tuple[int, dict]]) -> Iterator[pd.DataFrame]:
+    """Rows of ``SPAN`` from each text's row number and the result of ``_named``."""
+    while some := list(islice(found, TEXTS)):
+        columns = {k: np.concatenate([named[k] for _, named in some]) for k in ("span", "suffix", "name")}
+        row = np.repeat([row for row, _ in some], [len(named["span"]) for _, named in some])
+        yield pd.DataFrame({"row": row, **columns})
 
 
 def _opened(span: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -106,40 +118,33 @@ def _opened(span: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _all_spans(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        found = []
-        for row, text in zip(batch["row"], batch["text"]):
-            data = _data(text)
-            if len(data) >= LENGTH:
-                hashes = Hashes(data)
-                found.append(pd.DataFrame(_named(hashes, *spans(data, hashes), REACH)).assign(row=row))
-            if len(found) == 500:
-                yield pd.concat(found)
-                found = []
-        if found:
-            yield pd.concat(found)
+    def found() -> Iterator[tuple[int, dict]]:
+        for batch in batches:
+            for row, text in zip(batch["row"], batch["text"]):
+                data = _data(text)
+                if len(data) >= LENGTH:
+                    yield row, _named(Hashes(data), *spans(data), REACH)
+
+    return _together(found())
 
 
 def _smaller_spans(step: int):
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            found = []
-            for row, text, open_spans in zip(batch["row"], batch["text"], batch["spans"]):
-                first, last, place = _opened(open_spans)
-                # strings from first to last, cut where their distance from the sampled place is a multiple of the step
-                size = last - first + 1
-                string = np.repeat(first - np.cumsum(size) + size, size) + np.arange(size.sum())
-                place = np.repeat(place, size)
-                distance = (place - string) // step
-                new = np.concatenate([[True], (distance[1:] != distance[:-1]) | (place[1:] != place[:-1])])
-                start = np.flatnonzero(new)
-                end = np.concatenate([start[1:], [len(string)]]) - 1
-                found.append(pd.DataFrame(_named(Hashes(_data(text)), string[start], string[end], place[start], step)).assign(row=row))
-                if len(found) == 500:
-                    yield pd.concat(found)
-                    found = []
-            if found:
-                yield pd.concat(found)
+        def found() -> Iterator[tuple[int, dict]]:
+            for batch in batches:
+                for row, text, open_spans in zip(batch["row"], batch["text"], batch["spans"]):
+                    first, last, place = _opened(open_spans)
+                    # strings from first to last, cut where their distance from the sampled place is a multiple of the step
+                    size = last - first + 1
+                    string = np.repeat(first - np.cumsum(size) + size, size) + np.arange(size.sum())
+                    place = np.repeat(place, size)
+                    distance = (place - string) // step
+                    new = np.concatenate([[True], (distance[1:] != distance[:-1]) | (place[1:] != place[:-1])])
+                    start = np.flatnonzero(new)
+                    end = np.concatenate([start[1:], [len(string)]]) - 1
+                    yield row, _named(Hashes(_data(text)), string[start], string[end], place[start], step)
+
+        return _together(found())
 
     return cut
 
@@ -173,7 +178,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     path = run_dir(spark, "repeats")
     new = ["n_bytes", "n_removed", "n_spans", "kept"]
     # rows are told apart by a number that is saved with them
-    docs.drop(*new).withColumn("repeats_row", F.monotonically_increasing_id()).write.parquet(f"{path}/docs")
+    docs.drop(*new).withColumn("repeats_row", F.monotonically_increasing_id()).write.parquet(f"{path}/docs", compression="zstd")
     numbered = spark.read.parquet(f"{path}/docs")
     texts = numbered.select(F.col("repeats_row").alias("row"), F.col("text").cast("string"))
 

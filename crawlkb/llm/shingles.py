@@ -17,9 +17,12 @@ _SPACE[[9, 10, 11, 12, 13, 32]] = True
 
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread every bit of a 64-bit value over all others."""
-    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return x ^ (x >> np.uint64(31))
+    x = x ^ (x >> np.uint64(30))
+    x *= np.uint64(0xBF58476D1CE4E5B9)
+    x ^= x >> np.uint64(27)
+    x *= np.uint64(0x94D049BB133111EB)
+    x ^= x >> np.uint64(31)
+    return x
 
 
 def _word_hashes(text: str) -> np.ndarray:
