@@ -60,37 +60,29 @@ class Pieces(dict):
         if min(scores.values()) < -1000:
             # the file has merge ranks instead of log-probabilities; by Zipf's law a piece's frequency falls as its rank
             scores = {i: -log(2 + rank) for rank, i in enumerate(plain)}
-        self.arcs = {self.texts[i]: (i, s) for i, s in scores.items()}
-        self.reach: dict[str, int] = {}  # by first two characters, the length of the longest piece
-        for text in self.arcs:
-            self.reach[text[:2]] = max(self.reach.get(text[:2], 1), len(text))
-        self.joined = {text[i : i + 2] for text in self.arcs for i in range(len(text) - 1)}  # characters side by side in some piece
+        texts = {self.texts[i]: (packed([i]), score) for i, score in scores.items()}
+        self.joined = {text[i : i + 2] for text in texts for i in range(len(text) - 1)}  # characters side by side in some piece
         for value in range(128):
             self.texts[self.byte[value]] = chr(value)
         self.byte_score = min(scores.values()) - 1
-
-    def lattice(self, word: str) -> tuple[list[float], list[tuple[int, int, float, tuple[int, ...]]], list[int]]:
-        """Best score of every prefix; arcs ``(start, end, score, ids)`` by start; for each end, the number of its best arc.
-
-        Bytes stand in for a character without a piece of its own.
-        """
-        n, known = len(word), self.arcs.get
-        best, arcs, chosen = [0.0] + [-inf] * n, [], [0] * (n + 1)
-        for start in range(n):
-            here = best[start]
-            if word[start] not in self.arcs:
-                ids = tuple(self.byte[b] for b in word[start].encode("utf-8", "replace"))
-                arcs.append((start, start + 1, len(ids) * self.byte_score, ids))
-                if here + arcs[-1][2] > best[start + 1]:
-                    best[start + 1], chosen[start + 1] = here + arcs[-1][2], len(arcs) - 1
-            for end in range(start + 1, min(n, start + self.reach.get(word[start : start + 2], 1)) + 1):
-                piece = known(word[start:end])
-                if piece:
-                    score = piece[1]
-                    if here + score > best[end]:
-                        best[end], chosen[end] = here + score, len(arcs)
-                    arcs.append((start, end, score, piece[:1]))
-        return best, arcs, chosen
+        # ids and score of each piece; None for what only begins one
+        self.arcs: dict[str, tuple[bytes, float] | None] = {text[:i]: None for text in texts for i in range(1, len(text))} | texts
+        for text in [text for text, arc in self.arcs.items() if arc is None and len(text) == 1]:
+            self.arcs[text] = self.as_bytes(text)
+
+    def as_bytes(self, character: str) -> tuple[bytes, float]:
+        """The arc of a character without a piece of its own: bytes stand in for it."""
+        ids = [self.byte[b] for b in character.encode("utf-8", "replace")]
+        return packed(ids), len(ids) * self.byte_score
+
+    def from_place(self, word: str, start: int) -> Iterator[tuple[int, bytes, float]]:
+        """The arcs that leave a place of a word: end, ids and score."""
+        for end in range(start + 1, len(word) + 1):
+            arc = self.arcs.get(word[start:end], 0)
+            if arc:
+                yield end, *arc
+            elif arc == 0:
+                return
 
     def __missing__(self, word: str) -> tuple[bytes, float, float]:
         if len(word) > 1 and word[-2:] not in self.joined:
@@ -98,31 +90,43 @@ class Pieces(dict):
             (left, score, gap), (right, more, other) = self[word[:-1]], self[word[-1]]
             self[word] = left + right, score + more, min(gap, other)
             return self[word]
-        best, arcs, chosen = self.lattice(word)
-        ids, at, used = [], len(word), set()
+        # forward Viterbi with the two best scores of every prefix
+        n, arcs, known = len(word), self.arcs, self.arcs.get
+        best, second, last = [0.0] + [-inf] * n, [-inf] * (n + 1), [(0, b"")] * (n + 1)
+        for start, character in enumerate(word):
+            if character not in arcs:
+                arcs[character] = self.as_bytes(character)
+            here, below = best[start], second[start]
+            for end in range(start + 1, n + 1):
+                arc = known(word[start:end], 0)
+                if arc:
+                    ids, score = arc
+                    total, other = here + score, below + score
+                    if total > best[end]:
+                        total, best[end], last[end] = best[end], total, (start, ids)
+                    if total > second[end]:
+                        second[end] = total
+                    if other > second[end]:
+                        second[end] = other
+                elif arc == 0:
+                    break
+        parts, at = [], n
         while at:
-            used.add(chosen[at])
-            at, _, _, own = arcs[chosen[at]]
-            ids.extend(reversed(own))
-        # every other segmentation has an arc that the best one lacks
-        after, second = [-inf] * len(word) + [0.0], -inf
-        for i in range(len(arcs) - 1, -1, -1):
-            start, end, score, _ = arcs[i]
-            rest = score + after[end]
-            if rest > after[start]:
-                after[start] = rest
-            if best[start] + rest > second and i not in used:
-                second = best[start] + rest
-        found = packed(reversed(ids)), best[-1], best[-1] - second
-        self[word] = found
+            at, ids = last[at]
+            parts.append(ids)
+        parts.reverse()
+        self[word] = found = b"".join(parts), best[n], best[n] - second[n]
         return found
 
     def n_best(self, word: str, n: int) -> list[tuple[float, bytes]]:
         """The ``n`` best segmentations of a word, from an A-star search back from its end."""
-        best, arcs, _ = self.lattice(word)
+        self[word]  # gives every character an arc
+        best = [0.0] + [-inf] * len(word)
         ending: list[list] = [[] for _ in best]
-        for start, end, score, ids in arcs:
-            ending[end].append((start, score, ids))
+        for start in range(len(word)):
+            for end, ids, score in self.from_place(word, start):
+                best[end] = max(best[end], best[start] + score)
+                ending[end].append((start, score, ids))
         found, order = [], 0
         heap = [(-best[-1], 0, len(word), 0.0, None)]
         while heap and len(found) < n:
@@ -131,8 +135,8 @@ class Pieces(dict):
                 ids = []
                 while path:
                     own, path = path
-                    ids += own
-                found.append((-cost, packed(ids)))
+                    ids.append(own)
+                found.append((-cost, b"".join(ids)))
                 continue
             for start, score, own in ending[at]:
                 order += 1
@@ -144,10 +148,12 @@ class Pieces(dict):
         if len(self) > WORDS_KEPT:
             self.clear()
         words = WORD.findall(self.normalize(text))
-        found = list(map(self.__getitem__, words))
-        ids, total = [f[0] for f in found], sum(f[1] for f in found)
+        if not words:
+            return [(0.0, b"")]
+        ids, scores, gaps = map(list, zip(*map(self.__getitem__, words)))
+        total = sum(scores)
         # n - 1 changes at most, each in one of the words whose second choice costs least
-        open_words = heapq.nsmallest(n - 1, range(len(words)), key=lambda i: found[i][2]) if n > 1 else []
+        open_words = [i for _, i in heapq.nsmallest(n - 1, zip(gaps, range(len(gaps))))]
         choices = [self.n_best(words[i], n) for i in open_words]
         ways = product(*(range(len(c)) for c in choices))
         costs = sorted((sum(c[0][0] - c[k][0] for c, k in zip(choices, way)), way) for way in ways)

@@ -123,7 +123,7 @@ def test_best_segmentations_equal_an_exhaustive_search():
             own = [known.byte[b] for b in text[at].encode()]
             walk(at + 1, score + len(own) * known.byte_score, ids + own)
         for end in range(at + 1, len(text) + 1):
-            if text[at:end] in known.arcs:
+            if known.arcs.get(text[at:end]):
                 piece, more = known.arcs[text[at:end]]
                 walk(end, score + more, [*ids, piece])
 
