@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from crawlkb.session import ship_package
 
 WORD = re.compile("\n|▁*[^▁\n]+|▁+")  # no piece joins a newline, or a space mark, to what stands before it
-WORDS_KEPT = 1_000_000  # words a task remembers with their best segmentation before it starts afresh
+WORDS_KEPT = 400_000  # new words after which a task forgets those that it has not met since as many before
 
 
 def pieces_path(path: str | None = None) -> str:
@@ -50,6 +50,7 @@ class Pieces(dict):
         from sentencepiece import SentencePieceProcessor
 
         super().__init__()
+        self.older: dict[str, tuple[bytes, float, float]] = {}
         model = SentencePieceProcessor(model_file=path)
         self.normalize = model.normalize
         size = model.get_piece_size()
@@ -85,6 +86,9 @@ class Pieces(dict):
                 return
 
     def __missing__(self, word: str) -> tuple[bytes, float, float]:
+        if word in self.older:
+            self[word] = self.older.pop(word)
+            return self[word]
         if len(word) > 1 and word[-2:] not in self.joined:
             # no piece crosses this place, so both sides choose for themselves
             (left, score, gap), (right, more, other) = self[word[:-1]], self[word[-1]]
@@ -146,6 +150,7 @@ class Pieces(dict):
     def segment(self, text: str, n: int) -> list[tuple[float, bytes]]:
         """The ``n`` best segmentations of a text, best first: score and ids."""
         if len(self) > WORDS_KEPT:
+            self.older = dict(self)
             self.clear()
         words = WORD.findall(self.normalize(text))
         if not words:
