@@ -75,6 +75,17 @@ def test_packing_places_every_piece_without_gaps(spark, monkeypatch, range_rows)
     assert packing.pack(pieces.limit(0), 100).count() == 0
 
 
+@pytest.mark.parametrize("range_rows", [packing.RANGE_ROWS, 3000])
+def test_short_pieces_fill_their_sequences(spark, monkeypatch, range_rows):
+    monkeypatch.setattr(packing, "RANGE_ROWS", range_rows)
+    lengths = np.random.default_rng(3).integers(5, 56, 12_000).tolist()
+    pieces = spark.createDataFrame(list(enumerate(lengths)), "piece_id long, length long")
+    found = packing.pack(pieces, 4096).toPandas()
+    ends = (found["offset"] + found["piece_id"].map(lengths.__getitem__)).groupby(found["sequence_id"]).max()
+    assert found["piece_id"].nunique() == len(found) == len(lengths) and ends.sum() == sum(lengths)
+    assert ends.max() <= 4096 and len(ends) <= -(-sum(lengths) // 4096) + 1
+
+
 def test_near_duplicates_are_grouped(docs):
     found = {(r.doc_id, r.component_id) for r in near_text.near_duplicates(docs).collect()}
     assert found == {(3, 1), (1, 1), (2, 2), (4, 4), (5, 5), (6, 6), (None, None)}
