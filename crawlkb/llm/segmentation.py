@@ -29,6 +29,8 @@ from crawlkb.session import ship_package
 WORD = re.compile("\n|▁*[^▁\n]+|▁+")  # no piece joins a newline, or a space mark, to what stands before it
 WORDS_KEPT = 400_000  # new words after which a task forgets those that it has not met since as many before
 
+LONG_WORD = 100  # characters from which a word's parts are remembered instead of the word
+
 
 def pieces_path(path: str | None = None) -> str:
     """The model file: ``path``, or the 32k piece vocabulary in the folder named by TOKENIZER_DIR."""
@@ -85,15 +87,19 @@ class Pieces(dict):
             elif arc == 0:
                 return
 
+    def parts(self, word: str) -> list[str]:
+        """A word cut at every place that no piece crosses; each part chooses for itself."""
+        cuts = [i for i in range(1, len(word)) if word[i - 1 : i + 1] not in self.joined]
+        return [word[a:b] for a, b in zip([0, *cuts], [*cuts, len(word)])]
+
     def __missing__(self, word: str) -> tuple[bytes, float, float]:
         if word in self.older:
             self[word] = self.older.pop(word)
             return self[word]
         if len(word) > 1 and word[-2:] not in self.joined:
-            # no piece crosses this place, so both sides choose for themselves
-            (left, score, gap), (right, more, other) = self[word[:-1]], self[word[-1]]
-            self[word] = left + right, score + more, min(gap, other)
-            return self[word]
+            ids, scores, gaps = zip(*map(self.__getitem__, self.parts(word)))
+            self[word] = found = b"".join(ids), sum(scores), min(gaps)
+            return found
         # forward Viterbi with the two best scores of every prefix
         n, arcs, known = len(word), self.arcs, self.arcs.get
         best, second, last = [0.0] + [-inf] * n, [-inf] * (n + 1), [(0, b"")] * (n + 1)
@@ -153,6 +159,8 @@ class Pieces(dict):
             self.older = dict(self)
             self.clear()
         words = WORD.findall(self.normalize(text))
+        if words and len(max(words, key=len)) >= LONG_WORD:
+            words = [part for word in words for part in (self.parts(word) if len(word) >= LONG_WORD else [word])]
         if not words:
             return [(0.0, b"")]
         ids, scores, gaps = map(list, zip(*map(self.__getitem__, words)))

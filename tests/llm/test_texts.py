@@ -144,6 +144,14 @@ def test_best_segmentations_equal_an_exhaustive_search():
     assert {known.decode(ids) for _, ids in best} == {"the cat\n漢."}
 
 
+def test_long_text_without_a_space_is_segmented():
+    known = segmentation.pieces(segmentation.pieces_path())
+    text = "".join(chr(0x3042 + i * i % 71) for i in range(100_000))  # made-up run of Japanese letters
+    best = known.segment(text, 3)
+    assert {known.decode(ids) for _, ids in best} == {known.normalize(text).replace("▁", " ").removeprefix(" ")}
+    assert max(map(len, known)) < 1000
+
+
 def test_classifiers_learn_from_a_few_rows(spark, docs):
     rng = np.random.default_rng(4)
     word = lambda letters: "".join(rng.choice(list(letters), 6))
