@@ -1,7 +1,8 @@
 """Secret scan: credential patterns, and strings whose entropy within a sliding window gives them away.
 
 Kinds of span: ``assign`` (the value given to a password, token or key), ``access``
-(an access key id), ``hex`` (a long run of hex digits), and ``random_hex`` and
+(an access key id), ``hex`` (a long run of hex digits), and ``random_hex``,
+``random_base32``, ``random_base36`` (letters of one case and digits) and
 ``random_base64`` (a candidate string that holds a window of high Shannon entropy
 for its class of characters, and that no allow-list rule explains).
 """
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 
 from crawlkb.session import ship_package
 
-KINDS = ("assign", "access", "hex", "random_hex", "random_base64")
+KINDS = ("assign", "access", "hex", "random_hex", "random_base32", "random_base36", "random_base64")
 
 NAMES = ("password", "passwd", "secret", "token", "apikey", "api_key")
 ASSIGN = re.compile(r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
@@ -29,9 +30,16 @@ MIN_ASSIGNED, MIN_ACCESS = 8, 16
 
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
 WINDOW = 20
-# bits per character that a window must reach; a window of 20 has 4.32 at most
-MIN_BITS = {"random_hex": 3.0, "random_base64": 3.8}
-HEX_DIGITS = frozenset("0123456789abcdefABCDEF")
+PART = re.compile(r"[A-Za-z0-9]{20,}")  # a key within a path or behind a name has a class of its own
+# The first class that a string matches gives its kind, and the bits per character that a window must reach: what 199 of
+# 200 random windows of the class do. Words joined by marks, or without a digit, reach as much, so the last asks for more.
+CLASSES = (
+    ("random_hex", re.compile(r"[0-9a-fA-F]+"), 2.84),
+    ("random_base32", re.compile(r"(?=.*[2-7])([A-Z2-7]+|[a-z2-7]+)=*"), 3.3),
+    ("random_base36", re.compile(r"(?=.*[0-9])([A-Z0-9]+|[a-z0-9]+)"), 3.34),
+    ("random_base64", re.compile(r"(?=.*[0-9])(?=.*[A-Z])(?=.*[a-z])[A-Za-z0-9+/]+=*"), 3.62),
+    ("random_base64", re.compile(r".+"), 3.8),
+)
 # A candidate that one of these explains is no secret: a UUID; words, names or paths joined by marks; a sequence of counted digits.
 ALLOWED = (
     re.compile(r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}"),
@@ -74,6 +82,15 @@ def base_spans(text: str) -> list[tuple[int, int, str]]:
     return found + [(*m.span(), "hex") for m in HEX.finditer(text)]
 
 
+def random_kind(word: str) -> str | None:
+    """The kind of a candidate that is random for its class as a whole or in a part between marks, else None."""
+    for text in dict.fromkeys([word, *PART.findall(word)]):
+        kind, least = next((kind, least) for kind, made_of, least in CLASSES if made_of.fullmatch(text))
+        if highest_entropy(text) >= least:
+            return kind
+    return None
+
+
 def random_spans(text: str, known: list[tuple[int, int, str]]) -> list[tuple[int, int, str]]:
     """Candidate strings with a window of high entropy for their class.
 
@@ -84,8 +101,8 @@ def random_spans(text: str, known: list[tuple[int, int, str]]) -> list[tuple[int
         word = m[0]
         if any(start <= m.start() and m.end() <= end for start, end, _ in known):
             continue
-        kind = "random_hex" if HEX_DIGITS.issuperset(word) else "random_base64"
-        if not any(rule.fullmatch(word) for rule in ALLOWED) and highest_entropy(word) >= MIN_BITS[kind]:
+        kind = None if any(rule.fullmatch(word) for rule in ALLOWED) else random_kind(word)
+        if kind:
             found.append((*m.span(), kind))
     return found
 

@@ -122,6 +122,20 @@ def test_secrets_are_found_and_masked(spark):
     assert found[2].secret_spans == found[3].secret_spans == [] and found[3].text == rows[2][1]
 
 
+@pytest.mark.parametrize("length", [20, 24, 32])
+@pytest.mark.parametrize(
+    "letters",
+    ["0123456789abcdef", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567", "abcdefghijklmnopqrstuvwxyz0123456789", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"],
+)
+def test_random_keys_of_every_class_are_found(letters, length):
+    rng = np.random.default_rng(5)
+    keys = ["".join(rng.choice(list(letters), length)) for _ in range(1000)]  # made up for the test
+    for before in ("", "id="):
+        assert np.mean([bool(secrets.secret_spans(f"see {before}{key} there")) for key in keys]) > 0.97
+    for words in ("getElementsByClassNames", "ten-things-to-do-in-2024-and-later", "/files/2019/03/annual-report"):
+        assert not secrets.secret_spans(words)
+
+
 def test_best_segmentations_equal_an_exhaustive_search():
     known = segmentation.pieces(segmentation.pieces_path())
     text = known.normalize("the cat\n漢.")
