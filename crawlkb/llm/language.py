@@ -22,7 +22,6 @@ from crawlkb.session import ship_package
 
 CLASSES = 128
 DISCOUNT = 0.75
-CALIBRATION_ROWS = 5_000  # training documents from which each language's usual entropy is measured, about
 REJECT_DEVIATIONS = 6.0
 SURE_AFTER = 40  # characters after which further text adds no more confidence
 
@@ -122,6 +121,7 @@ class LanguageModel:
 def train(docs: DataFrame) -> LanguageModel:
     """Count the trigrams of all rows of ``(text, lang)`` with a language, and fit a model for each language.
 
+    A second pass over the same rows measures each language's usual entropy.
     Rows with a null text or language are left out. Without any row, every text is ``und``.
     """
     ship_package(docs.sparkSession)
@@ -135,9 +135,7 @@ def train(docs: DataFrame) -> LanguageModel:
     model = LanguageModel(languages, counts)
     if not languages:
         return model
-    share = -(-rows.count() // CALIBRATION_ROWS)
-    texts = rows.where(F.pmod(F.xxhash64("text"), F.lit(share)) == 0)
-    own = identify_languages(texts, model).where("language = lang").groupBy("lang").agg(F.avg("entropy").alias("mean"), F.stddev_pop("entropy").alias("deviation"))
+    own = identify_languages(rows, model).where("language = lang").groupBy("lang").agg(F.avg("entropy").alias("mean"), F.stddev_pop("entropy").alias("deviation"))
     for row in own.collect():
         model.usual[languages.index(row.lang)] = row["mean"] + REJECT_DEVIATIONS * row["deviation"] + 0.1
     return model

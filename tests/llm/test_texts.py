@@ -181,3 +181,13 @@ def test_classifiers_learn_from_a_few_rows(spark, docs):
     assert {r.language for r in language.identify_languages(docs.where("text is null or text = ''"), model).collect()} == {"und"}
     nothing = toxicity.score_toxicity(docs, toxicity.train(docs, labels.limit(0))).collect()
     assert {r.toxicity for r in nothing} == {0.5}
+
+
+def test_usual_entropy_comes_from_all_texts_of_a_language(spark):
+    rng = np.random.default_rng(6)
+    text = lambda letters: " ".join("".join(rng.choice(list(letters), 5)) for _ in range(4))
+    rows = [(text("abcdefgh"), "often") for _ in range(6000)] + [(text("mnopqrst"), "rare") for _ in range(3)]
+    model = language.train(spark.createDataFrame(rows, "text string, lang string"))
+    for lang, usual in zip(model.languages, model.usual):
+        own = [model.predict(t)[2] for t, of in rows if of == lang]
+        assert np.isclose(usual, np.mean(own) + language.REJECT_DEVIATIONS * np.std(own) + 0.1)
