@@ -18,8 +18,11 @@ COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Documents that the classifier, trained on ``labels``, gives less than an even chance of being toxic."""
-    scored = toxicity.score_toxicity(docs, toxicity.train(docs, table(spark, base, "labels")))
+    """Documents that the classifier, trained on ``labels``, gives less than an even chance of being toxic; all if no document has a label."""
+    model = toxicity.train(docs, table(spark, base, "labels"))
+    if not model.n_labelled:
+        return docs.select(COLUMNS)
+    scored = toxicity.score_toxicity(docs, model)
     return scored.where("toxicity < 0.5").select(COLUMNS)
 
 

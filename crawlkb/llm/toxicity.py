@@ -79,10 +79,10 @@ def _fit(rows: list[np.ndarray], labels: np.ndarray, ratio: np.ndarray, penalty:
 
 
 class ToxicityModel:
-    """Weight times ratio of each feature, and the intercept."""
+    """Weight times ratio of each feature, the intercept, and how many labelled documents they were learned from."""
 
-    def __init__(self, table: np.ndarray, intercept: float):
-        self.table, self.intercept = table.astype(np.float32), float(intercept)
+    def __init__(self, table: np.ndarray, intercept: float, n_labelled: int):
+        self.table, self.intercept, self.n_labelled = table.astype(np.float32), float(intercept), n_labelled
 
     def score(self, text: str | None) -> float:
         total = float(self.table[known_features(text, self.table)].sum()) + self.intercept
@@ -114,7 +114,7 @@ def train(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
 
     rows = texts.mapInPandas(features, "label int, features binary").collect()
     texts.unpersist()
-    return ToxicityModel(*_fit([np.frombuffer(r.features, np.uint32) for r in rows], np.array([r.label for r in rows], np.float64), ratio))
+    return ToxicityModel(*_fit([np.frombuffer(r.features, np.uint32) for r in rows], np.array([r.label for r in rows], np.float64), ratio), len(rows))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
