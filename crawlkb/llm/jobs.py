@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crawlkb.llm import encoding, language, near_text, near_vectors, nearest, packing, repeats, secrets, segmentation, token_store, toxicity
+from crawlkb.llm import encoding, language, near_text, near_vectors, nearest, packing, repeats, resampling, secrets, segmentation, token_store, toxicity, trie_encoding
 from crawlkb.plans.tables import table
 from crawlkb.session import run_dir, shared_dir, ship_package
 
@@ -102,3 +102,20 @@ def documents_without_repeats(spark: SparkSession, base: str) -> DataFrame:
     """What is left of every document once 400-byte strings that occur twice are removed."""
     found = repeats.remove_repeats(table(spark, base, "documents").select("doc_id", "text"))
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def encoded_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Byte-pair ids of every document and the text that they decode to, each as a digest."""
+    found = trie_encoding.encode_documents(table(spark, base, "documents").select("doc_id", "text"))
+    decoded = trie_encoding.decode_ids(F.col("token_ids"))
+    return found.select(
+        "doc_id",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join("token_ids", ",").cast("binary"), 256).alias("ids_sha256"),
+        F.sha2(decoded.cast("binary"), 256).alias("decoded_sha256"),
+    )
+
+
+def resampled_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Draw a twentieth of the documents, those most like the benchmark texts first."""
+    return resampling.resample(table(spark, base, "documents"), table(spark, base, "benchmark"))
