@@ -43,7 +43,7 @@ CLASSES = (
 # A candidate that one of these explains is no secret: a UUID; words, names or paths joined by marks; a sequence of counted digits.
 ALLOWED = (
     re.compile(r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}"),
-    re.compile(r"[+/_=-]*([A-Za-z]?[a-z]+|[A-Z]+|[0-9]{1,4})([+/_=-]+([A-Za-z]?[a-z]+|[A-Z]+|[0-9]{1,4}))*[+/_=-]*"),
+    re.compile(r"[+/_=-]*([A-Z]?[a-z]+|[A-Z]+|[0-9]{1,4})([+/_=-]+([A-Z]?[a-z]+|[A-Z]+|[0-9]{1,4}))*[+/_=-]*"),  # a part matches in one way only
     re.compile(r".*(EXAMPLE|example|0123456789|abcdefghij|ABCDEFGHIJ).*"),
     re.compile(r"[0-9+/_=-]+"),
 )

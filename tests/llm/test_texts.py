@@ -1,5 +1,6 @@
 """Text operators against direct computations on small rows; secrets and toxic words are made up for the test."""
 
+import time
 
 import numpy as np
 import pytest
@@ -112,6 +113,13 @@ def test_repeated_strings_go_from_every_text(spark, docs):
     assert sorted((r.n_bytes, r.n_removed, bytes(r.kept)) for r in found) == sorted(want)
 
 
+@pytest.mark.parametrize("end", ["", "v2x", "v2x-", "--", "Q9z8"])
+def test_long_joined_words_are_scanned_in_linear_time(end):
+    started = time.process_time()
+    secrets.secret_spans("see https://example.org/" + "ab-Cd_" * 10_000 + end)
+    assert time.process_time() - started < 2
+
+
 def test_secrets_are_found_and_masked(spark):
     key = "AKIA" + "Q7W2E9R4T6Y1"
     text = f'x {key} and Password: "hunter2hunter2" id 0f8fad5b-d9cb-469f-a165-70867728950e q9Zr4Tb7Lk2Vx8Nw5Mp1Hd6'
