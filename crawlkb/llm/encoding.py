@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from crawlkb.session import ship_package
 
 END_ID = 1  # closes every document
-WORDS_KEPT = 1_000_000  # words a task remembers with their ids before it starts afresh
+WORDS_KEPT = 400_000  # words that a Python worker remembers with their ids, and as many that it met before these
 
 
 def vocabulary_path(path: str | None = None) -> str:
@@ -38,6 +38,7 @@ class WordIds(dict):
         from tokenizers import Tokenizer
 
         super().__init__()
+        self.older: dict[str, bytes] = {}
         self.tokenizer = Tokenizer.from_file(path)
         self.model = self.tokenizer.model
         # byte-level vocabularies show a byte as itself where it prints, else as the next character from 256 on
@@ -46,7 +47,9 @@ class WordIds(dict):
         self.letters = {b: 256 + i for i, b in enumerate(hidden)}
 
     def __missing__(self, word: str) -> bytes:
-        if len(word) > 1 and word[-1] in ".," and word[:-1].isalpha():
+        if word in self.older:
+            ids = self.older[word]
+        elif len(word) > 1 and word[-1] in ".," and word[:-1].isalpha():
             ids = self[word[:-1]] + self[word[-1]]
         elif word.isalpha() and not {"İ", "Σ"} & set(word) and unicodedata.is_normalized("NFC", word):
             low = word.lower()
@@ -59,6 +62,7 @@ class WordIds(dict):
 
     def encode(self, text: str) -> bytes:
         if len(self) > WORDS_KEPT:
+            self.older = dict(self)
             self.clear()
         return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
 
