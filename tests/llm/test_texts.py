@@ -199,3 +199,28 @@ def test_usual_entropy_comes_from_all_texts_of_a_language(spark):
     for lang, usual in zip(model.languages, model.usual):
         own = [model.predict(t)[2] for t, of in rows if of == lang]
         assert np.isclose(usual, np.mean(own) + language.REJECT_DEVIATIONS * np.std(own) + 0.1)
+
+
+def _similar(a, b):
+    shingles = lambda t: {tuple(w[i : i + 5]) for w in [t.split()] for i in range(len(w) - 4)}
+    x, y = shingles(a), shingles(b)
+    return 100 * len(x & y) >= 75 * len(x | y)
+
+
+def test_large_groups_of_near_copies_are_joined_as_by_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(near_text, "BLOCK", 20)
+    r = np.random.default_rng(4)
+    texts = []
+    for i in range(240):  # three bases; copies with up to 8 changed words, so that about half of the pairs link
+        words = [f"w{i % 3}x{n}" for n in range(120)]
+        for at in r.integers(0, 120, r.integers(0, 9)):
+            words[at] = f"new{r.integers(10**9)}"
+        texts.append(" ".join(words))
+    root = list(range(len(texts)))
+    for i, a in enumerate(texts):
+        for j in range(i):
+            if root[i] != root[j] and _similar(a, texts[j]):
+                low, high = sorted((root[i], root[j]))
+                root = [low if x == high else x for x in root]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {x.doc_id: x.component_id for x in near_text.near_duplicates(docs).collect()} == dict(enumerate(root))
