@@ -83,11 +83,26 @@ def decode_link_line(line: str | Column) -> Column:
     return _decode_lines(F.col(line) if isinstance(line, str) else line)
 
 
-def decode_strings(line: str | Column, n: int) -> Column:
-    """The strings of a printed tuple of ``n`` strings, as mention and relation files hold; NULL for any other line."""
+def decode_strings(line: str | Column, n: int, optional: tuple[int, ...] = ()) -> Column:
+    """The values of a printed tuple of ``n`` strings, as mention and relation files hold; NULL for any other line.
+
+    At the places named in ``optional``, ``None`` may stand instead of a string.
+    """
+
+    def fits(value) -> bool:
+        return isinstance(value, tuple) and len(value) == n and all(isinstance(v, str) or (v is None and i in optional) for i, v in enumerate(value))
 
     def decode(lines: pd.Series) -> pd.Series:
         found = [_literal(v)[1] if v is not None else None for v in lines]
-        return pd.Series([list(v) if isinstance(v, tuple) and len(v) == n and all(isinstance(x, str) for x in v) else None for v in found], dtype="object")
+        return pd.Series([list(v) if fits(v) else None for v in found], dtype="object")
 
     return F.pandas_udf(decode, "array<string>")(F.col(line) if isinstance(line, str) else line)
+
+
+def print_strings(*columns: str) -> Column:
+    """Each row's values as Python prints a tuple of them, NULL as ``None``; line breaks are written as escapes."""
+
+    def show(*values: pd.Series) -> pd.Series:
+        return pd.Series([repr(row) for row in zip(*(v.where(v.notna(), None) for v in values))], dtype="object")
+
+    return F.pandas_udf(show, "string")(*[F.col(c).cast("string") for c in columns])

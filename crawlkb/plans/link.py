@@ -21,6 +21,7 @@ from crawlkb.plans.tables import table
 from crawlkb.session import job_dir, run_dir, save_stage
 from crawlkb.sources.lines import read_label_file as read_label_lines
 from crawlkb.sources.lines import write_label_file, write_tsv
+from crawlkb.sources.stages import read_stage, stage_versions, write_stage
 from crawlkb.sources.warc import unique_pages
 
 # Types linked by the page job: the linker's three plus untyped capitalised names.
@@ -41,8 +42,8 @@ def _links(spark: SparkSession, base: str) -> DataFrame:
 def decode_link_lines(spark: SparkSession, base: str) -> DataFrame:
     """Typed links from the stage lines; unreadable lines go to a rejects table."""
     decoded = _decoded(spark, base).cache()
-    save_stage(linking.unreadable_lines(decoded), "decode_link_lines-rejects")
-    links = save_stage(linking.readable_links(decoded), "decode_link_lines")
+    write_stage(linking.unreadable_lines(decoded), "decode_link_lines-rejects")
+    links = write_stage(linking.readable_links(decoded), "decode_link_lines")
     decoded.unpersist()
     return links
 
@@ -63,15 +64,19 @@ def filter_label_contains(spark: SparkSession, base: str) -> DataFrame:
     return linking.filter_label_contains(linking.filter_resolved(_links(spark, base)))
 
 
-def accept_links(spark: SparkSession, base: str) -> DataFrame:
-    """Accepted ``(doc_id, surface, entity_id)`` from the stage lines, written as TSV.
+def accept_links(spark: SparkSession, base: str, tsv: str | None = None) -> DataFrame:
+    """Accepted ``(doc_id, surface, entity_id)`` from the stage lines, saved and written as TSV.
 
-    Unreadable lines are quarantined with their file and line number.
+    The TSV goes to ``tsv``, which must be new, or to a folder of its own; the stage
+    table ``accept_links-tsv`` says where that of the latest run lies. Unreadable
+    lines are quarantined with their file and line number.
     """
     decoded = _decoded(spark, base).cache()
-    save_stage(linking.unreadable_lines(decoded), "accept_links-quarantine")
-    accepted = save_stage(linking.accept_links(linking.readable_links(decoded)), "accept_links")
-    write_tsv(accepted, ["doc_id", "surface", "entity_id"], run_dir(spark, "accept_links-tsv"))
+    write_stage(linking.unreadable_lines(decoded), "accept_links-quarantine")
+    accepted = write_stage(linking.accept_links(linking.readable_links(decoded)), "accept_links")
+    tsv = tsv or run_dir(spark, "accept_links-tsv")
+    write_tsv(accepted, ["doc_id", "surface", "entity_id"], tsv)
+    write_stage(spark.range(1).select(F.lit(tsv).alias("path")), "accept_links-tsv")
     decoded.unpersist()
     return accepted
 
@@ -183,7 +188,7 @@ def candidate_blowup_surfaces(spark: SparkSession, base: str) -> DataFrame:
 def link_mentions(spark: SparkSession, base: str) -> DataFrame:
     """Link every kept mention by BM25 label search, saved as a links stage table."""
     mentions = table(spark, base, "mentions")
-    return save_stage(linking.link_mentions(mentions, label_index(spark, base)), "link_mentions")
+    return write_stage(linking.link_mentions(mentions, label_index(spark, base)), "link_mentions")
 
 
 def _responses(spark: SparkSession, base: str) -> DataFrame:
@@ -207,7 +212,21 @@ def choose_link(spark: SparkSession, base: str, match: str = "ignore_case", k: i
 def link_saved_responses(spark: SparkSession, base: str) -> DataFrame:
     """Link kept mentions with the saved responses, saved as a links stage table."""
     links = linking.link_with_responses(table(spark, base, "mentions"), _responses(spark, base))
-    return save_stage(links, "link_saved_responses")
+    return write_stage(links, "link_saved_responses")
+
+
+def update_link_table(links: DataFrame, name: str = "links") -> DataFrame:
+    """Put a linker run's links into the stage table ``name``: they replace all links of the documents they cover.
+
+    Documents without a row in ``links`` keep theirs. Running the same update again
+    changes nothing, and a failed one leaves the earlier table.
+    """
+    spark = links.sparkSession
+    if stage_versions(spark, name).isEmpty():
+        return write_stage(links, name)
+    covered = links.select(F.col("doc_id").alias("covered")).distinct()
+    kept = read_stage(spark, name).join(covered, F.col("doc_id").eqNullSafe(F.col("covered")), "left_anti")
+    return write_stage(kept.unionByName(links), name)
 
 
 # ---------------------------------------------------------------- knowledge base
@@ -301,7 +320,7 @@ def extract_page_mentions(
         mentions = mentions_of_pages(pages, _labels(spark, base), page_text)
     else:
         mentions = find_mentions(page_text(pages))
-    return save_stage(mentions, "page_mentions")
+    return write_stage(mentions, "page_mentions")
 
 
 def link_page_mentions(mentions: DataFrame, index: DataFrame) -> DataFrame:

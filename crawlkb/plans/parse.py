@@ -12,6 +12,7 @@ from crawlkb.operators import tagging, text
 from crawlkb.plans import crawl
 from crawlkb.plans.tables import table
 from crawlkb.session import save_stage
+from crawlkb.sources.stages import write_stage
 from crawlkb.sources.warc import unique_pages
 
 
@@ -77,7 +78,7 @@ def preposition_relations(spark: SparkSession, base: str) -> DataFrame:
 
 def extract_relations_from_parse(spark: SparkSession, base: str) -> DataFrame:
     """Relations from the parser output, saved as a stage table."""
-    return save_stage(rel.relations_from_parse(_tokens(spark, base), _spans(spark, base)), "extract_relations_from_parse")
+    return write_stage(rel.relations_from_parse(_tokens(spark, base), _spans(spark, base)), "extract_relations_from_parse")
 
 
 def typed_relations(spark: SparkSession, base: str) -> DataFrame:
@@ -90,7 +91,7 @@ def normalize_relations(spark: SparkSession, base: str) -> DataFrame:
 
 def clean_relations(spark: SparkSession, base: str) -> DataFrame:
     """Typed, whitespace-normalised relations, written as the cleaned relations table."""
-    return save_stage(rel.clean_relations(table(spark, base, "relation_rows")), "clean_relations")
+    return write_stage(rel.clean_relations(table(spark, base, "relation_rows")), "clean_relations")
 
 
 def relation_counts(spark: SparkSession, base: str) -> DataFrame:
@@ -121,7 +122,7 @@ def extract_relations(
         "doc_id", "seg_id", "tok_id", "word", "space_after", "ent_type", "head_id", "dep", "chunk_id"
     )
     parsed = save_stage(parsed, "parsed_pages")
-    return save_stage(rel.relations_from_parse(parsed, rel.chunk_spans(parsed)), "extract_relations")
+    return write_stage(rel.relations_from_parse(parsed, rel.chunk_spans(parsed)), "extract_relations")
 
 
 def explode_mention_lists(spark: SparkSession, base: str, max_list: int = 10_000) -> DataFrame:

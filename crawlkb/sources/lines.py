@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from crawlkb.functions.literals import decode_strings
+from crawlkb.functions.literals import decode_strings, print_strings
 from crawlkb.session import ship_package
+from crawlkb.sources.stages import write_stage
 
 # The most input splits whose line offsets are shipped to every task.
 MAX_BROADCAST_BLOCKS = 2_000_000
@@ -76,13 +77,13 @@ def read_lines(spark: SparkSession, path: str, line_sep: str | None = None) -> D
     return number_lines(reader.text(path), start=1).withColumnRenamed("value", "line")
 
 
-def write_tsv(df: DataFrame, columns: list[str], path: str, mode: str = "overwrite") -> None:
+def write_tsv(df: DataFrame, columns: list[str], path: str, mode: str = "error") -> None:
     """Write columns tab-separated, one line per row: no header, no quoting, NULL as ''."""
     line = F.concat_ws("\t", *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in columns])
     df.select(line.alias("value")).write.mode(mode).text(path)
 
 
-def write_label_file(labels: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_label_file(labels: DataFrame, path: str, mode: str = "error") -> None:
     """Write ``label TAB entity_id`` lines, newline-terminated, nothing quoted or trimmed."""
     write_tsv(labels, ["label", "entity_id"], path, mode)
 
@@ -102,14 +103,34 @@ def read_label_file(spark: SparkSession, path: str) -> DataFrame:
 
 MENTION_FIELDS = ("doc_id", "surface", "ent_type")
 RELATION_FIELDS = ("doc_id", "subject", "object_type", "object")
+TYPE_FIELDS = ("ent_type", "object_type")  # may be missing
+
+
+def write_tuples(rows: DataFrame, path: str, fields: tuple[str, ...], append: bool = False) -> None:
+    """Write a stage file of printed tuples, one line per row, as a new file or in addition to an earlier one."""
+    ship_package(rows.sparkSession)
+    rows.select(print_strings(*fields).alias("value")).write.mode("append" if append else "error").text(path)
 
 
 def read_tuples(spark: SparkSession, path: str, fields: tuple[str, ...]) -> DataFrame:
     """Read a stage file of printed tuples: ``(file, line_no, line)`` and one column per field.
 
     ``MENTION_FIELDS`` and ``RELATION_FIELDS`` name those of the mention and relation
-    stages. An unreadable line has NULL in every field.
+    stages. A type may be ``None``. An unreadable line has NULL in every field.
     """
     ship_package(spark)
-    found = read_lines(spark, path, "\n").withColumn("values", decode_strings("line", len(fields)))
+    optional = tuple(i for i, name in enumerate(fields) if name in TYPE_FIELDS)
+    found = read_lines(spark, path, "\n").withColumn("values", decode_strings("line", len(fields), optional))
     return found.select("file", "line_no", "line", *[F.get("values", i).alias(name) for i, name in enumerate(fields)])
+
+
+def load_tuples(spark: SparkSession, path: str, fields: tuple[str, ...], name: str) -> DataFrame:
+    """Load a stage file of printed tuples as the stage table ``name``, so that later jobs can start from it.
+
+    Lines that are no such tuple go to the stage table ``<name>-rejects``, with file and line number.
+    """
+    found = read_tuples(spark, path, fields).cache()
+    write_stage(found.where(F.col(fields[0]).isNull()).select("file", "line_no", "line"), f"{name}-rejects")
+    loaded = write_stage(found.where(F.col(fields[0]).isNotNull()).select(*fields), name)
+    found.unpersist()
+    return loaded
