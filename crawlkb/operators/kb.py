@@ -80,8 +80,9 @@ def tag_keywords(pages: DataFrame, labels: DataFrame) -> DataFrame:
     confirmed on the text of the pages that hold their piece.
     """
     anchors = keyword_anchors(labels)
-    held = broadcast_if_small(pieces_with_anchors(pages.select(_pieces("html").alias("piece")), anchors))
-    anchored = pages.select("doc_id", _pieces("html").alias("piece")).join(held, "piece").select("doc_id", "anchor").distinct()
+    pieces = save_stage(pages.select("doc_id", _pieces("html").alias("piece")), "page_pieces")
+    held = broadcast_if_small(pieces_with_anchors(pieces.select("piece"), anchors))
+    anchored = pieces.join(held, "piece").select("doc_id", "anchor").distinct()
     likely = save_stage(anchored.join(anchors, "anchor"), "keywords")
     whole = F.col("label") == F.col("anchor")
     asked = likely.where(~whole).groupBy("doc_id").agg(F.collect_list("label").alias("labels"))

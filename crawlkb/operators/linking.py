@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from crawlkb.functions.literals import LINKED, NO_CANDIDATE, ERROR, decode_link_line
 from crawlkb.functions.text import has_ascii_punctuation, is_ascii, lower_terms
 from crawlkb.operators.joins import broadcast_if_small, work_partitions
-from crawlkb.session import ship_package
+from crawlkb.session import save_stage, ship_package
 
 LINKABLE_TYPES = ("PERSON", "ORG", "GPE")
 TOP_K = 100
@@ -210,18 +210,55 @@ def rank_candidates(scored: DataFrame, k: int = TOP_K) -> DataFrame:
     return scored.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
 
 
-def search_candidates(surfaces: DataFrame, index: DataFrame, k: int = TOP_K) -> DataFrame:
-    """Top-``k`` label candidates per distinct surface: ``(surface, rank, label, entity_id, score)``.
+def best_of_terms(terms: DataFrame, index: DataFrame, k: int = TOP_K) -> DataFrame:
+    """``(term, label, entity_id, weight)``: each term's ``k`` best label documents, in the order of candidates."""
+    w = Window.partitionBy("term").orderBy(F.desc("weight"), "entity_id", "label")
+    return index.join(terms, "term", "left_semi").withColumn("at", F.row_number().over(w)).where(F.col("at") <= k).drop("at")
+
+
+def _pairs(terms):
+    """All pairs of a sorted array's entries, the smaller first."""
+    return F.flatten(F.transform(terms, lambda a: F.transform(F.filter(terms, lambda b: b > a), lambda b: F.struct(a.alias("a"), b.alias("b")))))
+
+
+def sharing_two_terms(sets: DataFrame, index: DataFrame) -> DataFrame:
+    """``(terms, label, entity_id, total_weight)``: the label documents that share at least two terms with a set.
 
-    A single term's candidates are its own part of the index, ranked as it is; only
-    sets of several terms need sums.
+    Sets and documents meet on pairs of terms, which are far rarer than terms. A
+    document that shares more than two is taken once, by the first two.
     """
-    named = surface_sets(surfaces)
-    sets = named.select("terms").distinct()
-    several = F.col("terms").contains(" ")
-    alone = index.select(F.col("term").alias("terms"), "label", "entity_id", F.col("weight").alias("total_weight"))
-    alone = alone.join(sets.where(~several), "terms", "left_semi")
-    ranked = rank_candidates(alone, k).unionByName(rank_candidates(scored_candidates(sets.where(several), index), k))
+    parts = F.split("terms", " ")
+    asked = sets.select("terms", parts.alias("asked"), F.explode(_pairs(parts)).alias("pair"))
+    wanted = asked.select(F.explode("asked").alias("term")).distinct()
+    held = index.join(wanted, "term", "left_semi").groupBy("label", "entity_id")
+    docs = held.agg(F.array_sort(F.collect_list(F.struct("term", "weight"))).alias("held")).where(F.size("held") > 1)
+    docs = docs.select("label", "entity_id", "held", F.explode(_pairs(F.col("held.term"))).alias("pair"))
+    shared = F.filter("held", lambda found: F.array_contains("asked", found["term"]))
+    met = docs.join(asked, "pair").select("terms", "label", "entity_id", "pair", shared.alias("shared"))
+    once = met.where((F.col("shared")[0]["term"] == F.col("pair.a")) & (F.col("shared")[1]["term"] == F.col("pair.b")))
+    total = F.aggregate("shared", F.lit(0).cast("long"), lambda sum_, found: sum_ + found["weight"])
+    return once.select("terms", "label", "entity_id", total.alias("total_weight"))
+
+
+def likely_candidates(sets: DataFrame, index: DataFrame, k: int = TOP_K) -> DataFrame:
+    """``(terms, label, entity_id, total_weight)`` with every set's ``k`` best candidates among few others.
+
+    A document that shares one term only can be among a set's ``k`` best only if it
+    is among that term's ``k`` best: all that precede it there also precede it for
+    the set, as further terms only add weight. Documents sharing more are all taken.
+    """
+    single = sets.select("terms", F.explode(F.split("terms", " ")).alias("term"))
+    best = best_of_terms(single.select("term").distinct(), index, k)
+    alone = single.join(best, "term").select("terms", "label", "entity_id", F.col("weight").alias("total_weight"))
+    both = alone.unionByName(sharing_two_terms(sets.where(F.col("terms").contains(" ")), index))
+    # the sum and the ranking after it share one exchange
+    return both.repartition(work_partitions(sets.sparkSession), "terms").groupBy("terms", "label", "entity_id").agg(F.max("total_weight").alias("total_weight"))
+
+
+def search_candidates(surfaces: DataFrame, index: DataFrame, k: int = TOP_K) -> DataFrame:
+    """Top-``k`` label candidates per distinct surface: ``(surface, rank, label, entity_id, score)``."""
+    named = save_stage(surface_sets(surfaces), "surface_sets")
+    ranked = rank_candidates(likely_candidates(named.select("terms").distinct(), index, k), k)
     score = (F.col("total_weight") / F.lit(float(WEIGHT_SCALE))).alias("score")
     return named.join(ranked, "terms").select("surface", "rank", "label", "entity_id", score)
 

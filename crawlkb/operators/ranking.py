@@ -5,9 +5,9 @@ hit. The ranker instead scores every candidate of a mention from features of
 the label search (rank, score, score relative to the best), of the label-surface
 pair (exact and case-free equality, containment, term overlap), whether a saved
 search response also returned the entity, and how often the surface is
-mentioned, with a logistic regression fitted on gold annotations. Training and
-evaluation keys are split by a hash of the document id, so whole documents are
-held out.
+mentioned, with a logistic regression fitted on gold annotations. Documents are
+dealt into folds by a hash of their id, and each fold is ranked by a model that
+has seen the others only.
 
 Everything is a DataFrame job: candidates come from the BM25 label search,
 features are built-in column expressions, the model is Spark ML.
@@ -15,9 +15,12 @@ features are built-in column expressions, the model is Spark ML.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,6 +34,7 @@ FEATURES = [
     "rel_score",
     "label_equal",
     "label_equal_ci",
+    "first_equal_ci",
     "label_contains",
     "surface_contains",
     "term_jaccard",
@@ -40,8 +44,7 @@ FEATURES = [
     "log_mentions",
 ]
 
-# Documents whose id hashes into this many buckets out of ten are used for training.
-TRAIN_BUCKETS = 7
+FOLDS = 3
 
 
 def candidate_features(hits: DataFrame, k: int = TOP_K) -> DataFrame:
@@ -75,6 +78,8 @@ def candidate_features(hits: DataFrame, k: int = TOP_K) -> DataFrame:
         F.max("len_ratio").alias("len_ratio"),
     )
     best = F.max("score").over(Window.partitionBy("surface"))
+    # of entities that are called exactly so, the one of smallest id
+    first = F.min(F.when(F.col("label_equal_ci") == 1, F.col("entity_id"))).over(Window.partitionBy("surface"))
     return per_entity.select(
         "surface",
         "entity_id",
@@ -85,6 +90,7 @@ def candidate_features(hits: DataFrame, k: int = TOP_K) -> DataFrame:
         F.when(best > 0, F.col("score") / best).otherwise(F.lit(0.0)).alias("rel_score"),
         "label_equal",
         "label_equal_ci",
+        F.coalesce(F.col("entity_id") == first, F.lit(False)).cast("double").alias("first_equal_ci"),
         "label_contains",
         "surface_contains",
         "term_jaccard",
@@ -110,59 +116,42 @@ def with_context(candidates: DataFrame, responses: DataFrame, mentions: DataFram
     )
 
 
-def labelled_keys(gold: DataFrame) -> DataFrame:
-    """Gold ``(doc_id, surface, gold_id)`` keys with a train/held-out split by document."""
-    bucket = F.pmod(F.xxhash64("doc_id"), F.lit(10))
-    return gold.select(
-        "doc_id", "surface", F.col("entity_id").alias("gold_id"), (bucket < TRAIN_BUCKETS).alias("train")
-    )
-
+def training_rows(gold: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Every candidate of every gold ``(doc_id, surface, entity_id)`` key, ``label`` 1.0 when it is the gold entity."""
+    keys = gold.select("doc_id", "surface", F.col("entity_id").alias("gold_id"), F.pmod(F.xxhash64("doc_id"), F.lit(FOLDS)).alias("fold"))
+    return keys.join(candidates, "surface").withColumn("label", (F.col("entity_id") == F.col("gold_id")).cast("double")).drop("gold_id")
 
-def training_rows(keys: DataFrame, candidates: DataFrame) -> DataFrame:
-    """Every candidate of every labelled key, ``label`` 1.0 when it is the gold entity."""
-    rows = keys.join(candidates, "surface")
-    return rows.withColumn("label", (F.col("entity_id") == F.col("gold_id")).cast("double"))
 
-
-def fit_ranker(rows: DataFrame, max_iter: int = 50, reg: float = 0.01) -> PipelineModel:
-    """Logistic regression over the candidate features, positives weighted up to balance classes."""
-    n_pos = rows.where("label = 1").count()
-    n_all = rows.count()
-    w_pos = float(n_all - n_pos) / max(n_pos, 1)
-    weighted = rows.withColumn("weight", F.when(F.col("label") == 1, F.lit(w_pos)).otherwise(F.lit(1.0)))
+def fit_ranker(rows: DataFrame, max_iter: int = 50, reg: float = 0.01) -> PipelineModel | None:
+    """Logistic regression over the candidate features, positives weighted up to balance classes; None without any positive."""
+    n_all, n_pos = rows.agg(F.count(F.lit(1)), F.count_if(F.col("label") == 1)).first()
+    if not n_pos:
+        return None
+    weight = F.when(F.col("label") == 1, float(n_all - n_pos) / n_pos).otherwise(1.0)
     pipeline = Pipeline(
         stages=[
             VectorAssembler(inputCols=FEATURES, outputCol="features"),
             LogisticRegression(maxIter=max_iter, regParam=reg, weightCol="weight", probabilityCol="probability"),
         ]
     )
-    return pipeline.fit(weighted)
-
+    return pipeline.fit(rows.withColumn("weight", weight))
 
-def rank_with_model(model: PipelineModel, rows: DataFrame) -> DataFrame:
-    """The highest-scoring candidate per (doc_id, surface) under ``model``."""
-    from pyspark.ml.functions import vector_to_array
 
-    scored = model.transform(rows).withColumn("p", vector_to_array("probability")[1])
-    return scored.groupBy("doc_id", "surface").agg(
-        F.max_by(F.struct("entity_id", "gold_id"), F.struct("p", -F.col("rank"))).alias("pick")
-    ).select("doc_id", "surface", "pick.entity_id", "pick.gold_id")
+def rank_with_model(model: PipelineModel | None, rows: DataFrame) -> DataFrame:
+    """``(doc_id, surface, entity_id, rank)``: all candidates of each key by falling probability, from 1 without ties.
 
-
-def rank_with_rule(rows: DataFrame) -> DataFrame:
-    """The rule linker's pick per (doc_id, surface): best-ranked case-free label match, else rank 1."""
-    order = F.struct(-F.col("label_equal_ci"), F.col("rank"))
-    return rows.groupBy("doc_id", "surface").agg(
-        F.min_by(F.struct("entity_id", "gold_id"), order).alias("pick")
-    ).select("doc_id", "surface", "pick.entity_id", "pick.gold_id")
-
-
-def held_out_accuracy(picks: DataFrame, keys: DataFrame, method: str) -> DataFrame:
-    """Share of held-out keys whose pick is the gold entity; keys with no candidates count as misses."""
-    test = keys.where(~F.col("train")).select("doc_id", "surface")
-    joined = test.join(picks, ["doc_id", "surface"], "left")
-    return joined.agg(
-        F.lit(method).alias("method"),
-        F.count(F.lit(1)).alias("n_keys"),
-        F.count_if(F.col("entity_id") == F.col("gold_id")).alias("n_correct"),
-    ).withColumn("accuracy", F.when(F.col("n_keys") > 0, F.col("n_correct") / F.col("n_keys")))
+    Equal ones keep the order of the label search. Without a model, labels equal to
+    the surface come first.
+    """
+    if model is None:
+        scored = rows.withColumn("p", F.col("first_equal_ci"))
+    else:
+        scored = model.transform(rows).withColumn("p", F.round(vector_to_array("probability")[1], 6))
+    order = Window.partitionBy("doc_id", "surface").orderBy(F.desc("p"), F.col("rank"), "entity_id")
+    return scored.select("doc_id", "surface", "entity_id", F.row_number().over(order).alias("rank"))
+
+
+def cross_fitted_ranks(rows: DataFrame) -> DataFrame:
+    """The candidates of every key, ranked by a model that has not seen any key of its document."""
+    ranked = [rank_with_model(fit_ranker(rows.where(F.col("fold") != fold)), rows.where(F.col("fold") == fold)) for fold in range(FOLDS)]
+    return reduce(DataFrame.unionAll, ranked)

@@ -364,29 +364,24 @@ def linked_only(df: DataFrame) -> DataFrame:
 
 
 def learn_link_ranker(spark: SparkSession, base: str) -> DataFrame:
-    """Fit the candidate ranker on gold links and compare it with the rule on held-out documents.
+    """Rank the label search's candidates of every gold key with models learnt from the gold links of other documents.
 
-    Candidates come from the BM25 label search of each gold surface; the saved
-    responses and the mentions add context features. The fitted model is saved under the job folder. Returns one row per method
-    (``rule``, ``ranker``) with the held-out keys, correct picks and accuracy.
+    Returns ``(doc_id, surface, entity_id, rank)``. Saved responses and mentions add
+    features. A ranker trained on all documents is saved for new ones; the stage
+    table ``link_ranker-model`` holds its path.
     """
     from crawlkb.operators import ranking
 
     gold = ev.latest_annotations(_gold(spark, base))
-    keys = ranking.labelled_keys(gold).cache()
-    hits = linking.search_candidates(keys.select("surface"), label_index(spark, base))
+    hits = linking.search_candidates(gold.select("surface"), label_index(spark, base))
     candidates = ranking.with_context(ranking.candidate_features(hits), _responses(spark, base), _mentions(spark, base))
-    rows = ranking.training_rows(keys, candidates).cache()
-    model = ranking.fit_ranker(rows.where("train"))
-    model.write().save(run_dir(spark, "learn_link_ranker-model"))
-    test_rows = rows.where(~F.col("train"))
-    report = ranking.held_out_accuracy(ranking.rank_with_rule(test_rows), keys, "rule").unionByName(
-        ranking.held_out_accuracy(ranking.rank_with_model(model, test_rows), keys, "ranker")
-    )
-    report = save_stage(report, "learn_link_ranker")
-    rows.unpersist()
-    keys.unpersist()
-    return report
+    rows = save_stage(ranking.training_rows(gold, candidates), "link_ranker-rows")
+    model = ranking.fit_ranker(rows)
+    if model is not None:
+        path = run_dir(spark, "link_ranker-model")
+        model.save(path)
+        write_stage(spark.range(1).select(F.lit(path).alias("path")), "link_ranker-model")
+    return write_stage(ranking.cross_fitted_ranks(rows), "link_ranker")
 
 
 # ---------------------------------------------------------------- DuckDB statements of the results
