@@ -15,6 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crawlkb.llm.workers import held
 from crawlkb.session import ship_package
 
 END_ID = 1  # closes every document
@@ -67,14 +68,9 @@ class WordIds(dict):
         return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
 
 
-_ENCODERS: dict[str, WordIds] = {}
-
-
 def encoder(path: str) -> WordIds:
     """This Python worker's encoder for a vocabulary file."""
-    if path not in _ENCODERS:
-        _ENCODERS[path] = WordIds(path)
-    return _ENCODERS[path]
+    return held(("word ids", path), lambda: WordIds(path))
 
 
 def document_ids(text: str | None, path: str) -> bytes:

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from crawlkb.llm.membership import likely_in
 from crawlkb.llm.shingles import mix, shingle_set
+from crawlkb.llm.workers import make_room
 from crawlkb.operators.graph import connected_components
 from crawlkb.session import run_dir, ship_package
 
@@ -52,6 +53,7 @@ def minima(hashes: np.ndarray) -> np.ndarray:
 
 
 def _signatures(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    make_room()
     for batch in batches:
         for at in range(0, len(batch), 1000):
             rows = batch.iloc[at : at + 1000]

@@ -15,6 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crawlkb.llm.workers import make_room
 from crawlkb.session import ship_package
 
 SIZES = (3, 4, 5)  # characters per n-gram
@@ -48,6 +49,7 @@ def known_features(text: str | None, ratio: np.ndarray) -> np.ndarray:
 
 def _count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """For this task's documents: by label, how many there are and how many hold each feature."""
+    make_room()
     held, seen = np.zeros((2, 1 << BITS), np.int32), np.zeros(2, np.int64)
     for batch in batches:
         for text, label in zip(batch["text"], batch["label"]):

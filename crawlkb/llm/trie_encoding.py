@@ -18,9 +18,10 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from crawlkb.llm.workers import held
 from crawlkb.session import ship_package
 
-MEMORY = 64 << 20  # bytes of words met lately, of words met before, and of pairs of tokens, that a Python worker keeps
+MEMORY = 40 << 20  # bytes of words met lately, of words met before, and of pairs of tokens, that a Python worker keeps
 _ENTRY = 250  # bytes that a remembered string takes beside its letters and ids
 
 # The vocabulary's pattern never joins a space that a visible character follows to what is before it,
@@ -52,6 +53,11 @@ def build_trie(words: Iterable[str]) -> dict:
     return root
 
 
+# The file shows a byte as itself where it prints, else as the next character from 256 on.
+_SHOWN = [*range(33, 127), *range(161, 173), *range(174, 256)]
+BYTE_LETTERS = {256 + i: b for i, b in enumerate(b for b in range(256) if b not in _SHOWN)}
+
+
 def as_bytes(word: str) -> str:
     """A word with one character, below 256, for each of its bytes."""
     return word if word.isascii() else word.encode().decode("latin-1")
@@ -65,10 +71,7 @@ class Merges:
             found = json.load(file)
         vocabulary = found["model"]["vocab"]
         self.special = {t["content"]: t["id"] for t in found["added_tokens"]}
-        # the file shows a byte as itself where it prints, else as the next character from 256 on
-        shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
-        letters = {256 + i: b for i, b in enumerate(b for b in range(256) if b not in shown)}
-        self.ids: dict[str, int] = {token.translate(letters): i for token, i in vocabulary.items()}
+        self.ids: dict[str, int] = {token.translate(BYTE_LETTERS): i for token, i in vocabulary.items()}
         self.parts, self.order = {}, {}
         for order, (left, right) in enumerate(found["model"]["merges"]):
             self.parts[vocabulary[left + right]] = (vocabulary[left], vocabulary[right], order)
@@ -158,8 +161,6 @@ class TextEncoder:
         self.special = re.compile("(" + "|".join(map(re.escape, self.merges.special)) + ")")
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
-        self.bytes = {i: token.encode("latin-1") for token, i in self.merges.ids.items()}
-        self.bytes |= {i: content.encode() for content, i in self.merges.special.items()}
 
     def words(self, part: str) -> tuple[str, ...]:
         """The words that the vocabulary's pattern finds in a part of a text."""
@@ -192,19 +193,24 @@ class TextEncoder:
         self.known |= {part: b"".join([self.known[word] for word in found]) for part, found in words.items()}
         return [np.frombuffer(b"".join(map(self.known.__getitem__, parts)), "<i4") for parts in cut]
 
-    def decode(self, ids: np.ndarray) -> str:
-        """The text of ids; bytes that are no UTF-8 become U+FFFD."""
-        return b"".join(map(self.bytes.__getitem__, ids.tolist())).decode("utf-8", "replace")
 
+def encoder(path: str) -> TextEncoder:
+    """This Python worker's encoder for a vocabulary file."""
+    return held(("trie", path), lambda: TextEncoder(path))
 
-_ENCODERS: dict[str, TextEncoder] = {}
 
+def token_bytes(path: str) -> dict[int, bytes]:
+    """The bytes of each token of a vocabulary file."""
+    with open(path, encoding="utf-8") as file:
+        found = json.load(file)
+    special = {token["id"]: token["content"].encode() for token in found["added_tokens"]}
+    return {i: token.translate(BYTE_LETTERS).encode("latin-1") for token, i in found["model"]["vocab"].items()} | special
 
-def encoder(path: str) -> TextEncoder:
-    """This Python worker's encoder for a vocabulary file."""
-    if path not in _ENCODERS:
-        _ENCODERS[path] = TextEncoder(path)
-    return _ENCODERS[path]
+
+def decode(ids: np.ndarray, path: str) -> str:
+    """The text of ids; bytes that are no UTF-8 become U+FFFD."""
+    table = held(("token bytes", path), lambda: token_bytes(path))
+    return b"".join(map(table.__getitem__, ids.tolist())).decode("utf-8", "replace")
 
 
 SLICE = 1 << 20  # letters of text that are encoded together
@@ -237,10 +243,10 @@ def decode_ids(ids: Column, path: str | None = None) -> Column:
     vocabulary = vocabulary_path(path)
 
     @F.pandas_udf("string")
-    def decode(found: pd.Series) -> pd.Series:
-        return pd.Series([None if ids is None else encoder(vocabulary).decode(ids) for ids in found], dtype="object")
+    def texts(found: pd.Series) -> pd.Series:
+        return pd.Series([None if ids is None else decode(ids, vocabulary) for ids in found], dtype="object")
 
-    return decode(ids)
+    return texts(ids)
 
 
 def encode_documents(docs: DataFrame, path: str | None = None) -> DataFrame:
