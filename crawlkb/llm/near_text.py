@@ -76,6 +76,7 @@ def _signatures(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _shingle_lists(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    make_room()
     for batch in batches:
         for at in range(0, len(batch), 500):
             rows = batch.iloc[at : at + 500]
@@ -151,9 +152,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     firsts = with_words.join(classes.select(*same_set, F.col("first").alias("doc_id")), [*same_set, "doc_id"]).dropDuplicates(["doc_id", *same_set])
 
     banded = firsts.select("doc_id", F.explode("bands").alias("code"))
-    pivots = F.array_distinct(F.array(*[F.min(F.col("doc_id").bitwiseXOR(F.lit(turn))).bitwiseXOR(F.lit(turn)) for turn in _TURNS]))
-    buckets = banded.groupBy("code").agg(pivots.alias("pivots"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
-    shared = banded.where(likely_in(buckets, "code")).join(buckets, "code").select("code", "pivots", F.col("doc_id").alias("node")).checkpoint()
+    buckets = banded.groupBy("code").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("code")
+    shared = banded.where(likely_in(buckets, "code")).join(buckets, "code").select("code", F.col("doc_id").alias("node")).checkpoint()
 
     def shingles_of(asked: DataFrame) -> DataFrame:
         """``(doc_id, shingles)`` of the documents in question, the only ones whose texts are exchanged."""
@@ -164,7 +164,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         sets = shingles_of(likely.select(F.col("a").alias("doc_id")).union(likely.select("b")).distinct())
         return _agreeing(likely, sets, "shingles", _sets_agree).checkpoint()
 
-    against = shared.select(F.explode("pivots").alias("pivot"), "node").where("pivot != node")
+    pivots = F.array_distinct(F.array(*[F.min(F.col("node").bitwiseXOR(F.lit(turn))).bitwiseXOR(F.lit(turn)) for turn in _TURNS]))
+    against = shared.join(shared.groupBy("code").agg(pivots.alias("pivots")), "code")
+    against = against.select(F.explode("pivots").alias("pivot"), "node").where("pivot != node")
     found = links(against.select(F.least("pivot", "node").alias("a"), F.greatest("pivot", "node").alias("b")).distinct())
     placed = shared.select("code", "node").join(connected_components(found), "node", "left")
     placed = placed.withColumn("component", F.coalesce("component", "node"))

@@ -5,6 +5,8 @@ from __future__ import annotations
 from collections.abc import Callable
 from typing import Any
 
+import pyarrow as pa
+
 _HELD: dict[tuple, Any] = {}
 
 
@@ -19,3 +21,4 @@ def held(key: tuple, make: Callable[[], Any]) -> Any:
 def make_room() -> None:
     """Forget what earlier tasks kept; for tasks that need memory and keep nothing."""
     _HELD.clear()
+    pa.default_memory_pool().release_unused()
