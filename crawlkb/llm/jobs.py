@@ -106,13 +106,12 @@ def documents_without_repeats(spark: SparkSession, base: str) -> DataFrame:
 
 def encoded_documents(spark: SparkSession, base: str) -> DataFrame:
     """Byte-pair ids of every document and the text that they decode to, each as a digest."""
-    found = trie_encoding.encode_documents(table(spark, base, "documents").select("doc_id", "text"))
-    decoded = trie_encoding.decode_ids(F.col("token_ids"))
+    found = trie_encoding.encode_documents(table(spark, base, "documents").select("doc_id", "text"), decoded="decoded")
     return found.select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join("token_ids", ",").cast("binary"), 256).alias("ids_sha256"),
-        F.sha2(decoded.cast("binary"), 256).alias("decoded_sha256"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
     )
 
 

@@ -34,13 +34,27 @@ def _pieces_at_random(n, seed=3):
 def test_encoding_equals_the_library_and_decodes_back(spark):
     texts = ODD_TEXTS + _pieces_at_random(600)
     docs = spark.createDataFrame([(i, t, "kept") for i, t in enumerate(texts)], "doc_id long, text string, token_ids string")
-    found = trie_encoding.encode_documents(docs).withColumn("back", trie_encoding.decode_ids(F.col("token_ids"))).collect()
+    found = trie_encoding.encode_documents(docs, decoded="decoded").withColumn("back", trie_encoding.decode_ids(F.col("token_ids"))).collect()
     library = Tokenizer.from_file(trie_encoding.vocabulary_path())
     assert len(found) == len(texts)
     for row in found:
         want = library.encode(row.text or "", add_special_tokens=False).ids
         assert row.token_ids == want, row.text
-        assert row.back == library.decode(want, skip_special_tokens=False)
+        assert row.back == row.decoded == library.decode(want, skip_special_tokens=False)
+
+
+def test_an_empty_table_has_no_ids_and_other_columns_stay(spark):
+    docs = spark.createDataFrame([], "token_ids string, text string, tags array<string>")
+    assert trie_encoding.encode_documents(docs).columns == ["text", "tags", "token_ids"]
+    assert trie_encoding.encode_documents(docs).count() == 0
+
+
+def test_words_of_random_letters_equal_the_library():
+    r = random.Random(11)
+    words = sorted({"".join(r.choice(" aeinorstTHé") for _ in range(r.randint(1, 14))) for _ in range(5000)})
+    library = Tokenizer.from_file(trie_encoding.vocabulary_path())
+    found = trie_encoding.encoder(trie_encoding.vocabulary_path()).encode(words)
+    assert [ids.tolist() for ids in found] == [x.ids for x in library.encode_batch(words, add_special_tokens=False)]
 
 
 def test_shared_beginnings_are_encoded_once():
