@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from crawlkb.operators import evaluation as ev
 from crawlkb.operators import insights, linking
+from crawlkb.operators.importance import page_rank
 from crawlkb.plans.tables import table
 from crawlkb.session import save_stage
 from crawlkb.sources.stages import read_stage, write_stage
@@ -36,6 +37,12 @@ def build_knowledge_graph(spark: SparkSession, base: str) -> DataFrame:
     return write_stage(insights.graph_edges(resolved), "knowledge_graph")
 
 
+def entity_importance(spark: SparkSession, base: str) -> DataFrame:
+    """How central each entity is among the relations, to choose between entities that share a name."""
+    edges = insights.graph_edges(insights.resolve_relations(table(spark, base, "relation_rows"), table(spark, base, "kb_labels")))
+    return page_rank(edges.select("subject_id", "object_id")).toDF("entity_id", "n_facts", "importance")
+
+
 def missing_entities(spark: SparkSession, base: str) -> DataFrame:
     """Names that pages mention but the knowledge base lacks, as a work list for extending it."""
     return insights.missing_entities(table(spark, base, "mentions"), table(spark, base, "kb_labels"))
