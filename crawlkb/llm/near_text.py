@@ -15,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -83,25 +84,29 @@ def _shingle_lists(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield pd.DataFrame({"doc_id": rows["doc_id"].array, "shingles": [shingle_set(t).tobytes() for t in rows["text"]]})
 
 
-def _minima_agree(a: pd.Series, b: pd.Series) -> pd.Series:
-    equal = [np.count_nonzero(np.frombuffer(x, np.uint32) == np.frombuffer(y, np.uint32)) for x, y in zip(a, b)]
-    return pd.Series(equal, dtype="int64") >= MIN_EQUAL_MINIMA
+def _views(values: pa.Array, kind: type) -> Iterator[np.ndarray]:
+    """The numbers in each binary value, read where they lie."""
+    return (np.frombuffer(value.as_buffer(), kind) for value in values)
 
 
-def _sets_agree(a: pd.Series, b: pd.Series) -> pd.Series:
-    def similar(x: bytes, y: bytes) -> bool:
-        x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
+def _minima_agree(a: pa.Array, b: pa.Array) -> pa.Array:
+    equal = [np.count_nonzero(x == y) for x, y in zip(_views(a, np.uint32), _views(b, np.uint32))]
+    return pa.array([n >= MIN_EQUAL_MINIMA for n in equal], "bool")
+
+
+def _sets_agree(a: pa.Array, b: pa.Array) -> pa.Array:
+    def similar(x: np.ndarray, y: np.ndarray) -> bool:
         both = len(np.intersect1d(x, y, assume_unique=True))
         return 100 * both >= SIMILAR * (len(x) + len(y) - both)
 
-    return pd.Series([similar(x, y) for x, y in zip(a, b)], dtype="bool")
+    return pa.array([similar(x, y) for x, y in zip(_views(a, np.uint64), _views(b, np.uint64))], "bool")
 
 
 def _agreeing(pairs: DataFrame, values: DataFrame, column: str, agree) -> DataFrame:
     """The pairs ``(a, b)`` whose two values in ``(doc_id, column)`` pass a test."""
     left = pairs.join(values.select(F.col("doc_id").alias("a"), F.col(column).alias("x")), "a")
     both = left.join(values.select(F.col("doc_id").alias("b"), F.col(column).alias("y")), "b")
-    return both.where(F.pandas_udf(agree, "boolean")("x", "y")).select("a", "b")
+    return both.where(F.arrow_udf(agree, "boolean")("x", "y")).select("a", "b")
 
 
 def _links_across(rows: pd.DataFrame) -> pd.DataFrame:
