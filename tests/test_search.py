@@ -2,6 +2,7 @@
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from crawlkb.operators import linking
@@ -24,3 +25,31 @@ def test_best_candidates_need_few_pairs(spark):
 
     single = sets.select("terms").distinct().where("terms not like '% %'")
     assert linking.likely_candidates(single, index, 10).count() <= 10 * single.count() < linking.scored_candidates(single, index).count() / 10
+
+
+LONG_WORDS = [*WORDS, *"abcdef"]
+
+
+def _names(r, n, most):
+    """Names of 1 to ``most`` words, made up for the test; every tenth name is long."""
+    return [" ".join(r.choices(LONG_WORDS, k=r.randint(9, 14) if i % 10 == 0 else r.randint(1, most))) for i in range(n)]
+
+
+def test_labels_of_common_words_meet_few_sets(spark):
+    # every label shares two words with every surface
+    index = linking.build_label_index(spark.createDataFrame([(f"fair 2006 l{i}", f"/e/{i}") for i in range(300)], "label string, entity_id string")).cache()
+    sets = linking.surface_sets(spark.createDataFrame([(f"fair 2006 s{i}",) for i in range(50)], "surface string")).select("terms")
+    assert linking.likely_candidates(sets, index, 5).count() <= 50 * 3 * 5
+
+
+@pytest.mark.parametrize("match", ["ignore_case", "exact", "none"])
+def test_choice_among_deciding_candidates_is_the_same(spark, match):
+    r = random.Random(5)
+    labels = [(name, f"/e/{r.randint(1, 400)}") for name in _names(r, 1500, 3)]
+    index = linking.build_label_index(spark.createDataFrame(labels, "label string, entity_id string")).cache()
+    named = [name.title() if i % 2 else name for i, (name, _) in enumerate(labels[:150])] + _names(r, 50, 4) + [""]
+    surfaces = spark.createDataFrame([(s,) for s in named], "surface string")
+    every, few = linking.search_candidates(surfaces, index, 20), linking.search_candidates(surfaces, index, 20, match)
+    choose = lambda found: sorted(map(tuple, linking.choose_link(found, match, 20).collect()))
+    assert choose(few) == choose(every)
+    assert few.count() < every.count()
