@@ -53,3 +53,12 @@ def test_choice_among_deciding_candidates_is_the_same(spark, match):
     choose = lambda found: sorted(map(tuple, linking.choose_link(found, match, 20).collect()))
     assert choose(few) == choose(every)
     assert few.count() < every.count()
+
+
+def test_sets_of_a_common_word_are_dealt_over_slices(spark, monkeypatch):
+    monkeypatch.setattr(linking, "SETS_PER_SLICE", 10)
+    asked = spark.createDataFrame([("fair", f"fair s{i}") for i in range(95)] + [("rare", "rare")], "part string, terms string")
+    best = spark.createDataFrame([("fair", 1), ("fair", 2), ("rare", 3)], "part string, at int")
+    met = linking.with_best(asked, best)
+    assert met.select("terms", "at").distinct().count() == met.count() == 95 * 2 + 1
+    assert met.where("part = 'fair'").select("slice").distinct().count() == 10
