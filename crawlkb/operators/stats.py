@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crawlkb.functions.literals import LINKED
-from crawlkb.operators.linking import LINKABLE_TYPES, TOP_K, rejection_reason, scored_candidates, surface_sets
+from crawlkb.operators.linking import LINKABLE_TYPES, TOP_K, count_candidates, rejection_reason, surface_sets
 
 # Relative standard deviation of the distinct-count sketch (about 1%).
 DISTINCT_RSD = 0.01
@@ -108,16 +108,9 @@ def inconsistent_surface_links(links: DataFrame) -> DataFrame:
 
 
 def candidate_blowup_surfaces(mentions: DataFrame, index: DataFrame, limit: int = TOP_K) -> DataFrame:
-    """Surfaces whose search returns more than ``limit`` label documents (uncapped count).
-
-    A single term has as many candidates as index entries; only sets of several terms are searched.
-    """
+    """Surfaces whose search returns more than ``limit`` label documents (uncapped count)."""
     named = surface_sets(mentions)
-    sets = named.select("terms").distinct()
-    several = F.col("terms").contains(" ")
-    n = F.count(F.lit(1)).alias("n_candidates")
-    alone = index.groupBy(F.col("term").alias("terms")).agg(n).join(sets.where(~several), "terms", "left_semi")
-    counts = alone.unionByName(scored_candidates(sets.where(several), index).groupBy("terms").agg(n))
+    counts = count_candidates(named.select("terms").distinct(), index)
     n_cand = named.join(counts.where(F.col("n_candidates") > limit), "terms")
     n_ment = mentions.groupBy("surface").agg(F.count(F.lit(1)).alias("n_mentions"))
     return n_cand.join(n_ment, "surface").select(

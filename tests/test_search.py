@@ -62,3 +62,12 @@ def test_sets_of_a_common_word_are_dealt_over_slices(spark, monkeypatch):
     met = linking.with_best(asked, best)
     assert met.select("terms", "at").distinct().count() == met.count() == 95 * 2 + 1
     assert met.where("part = 'fair'").select("slice").distinct().count() == 10
+
+
+def test_candidates_are_counted_without_pairs(spark):
+    r = random.Random(7)
+    labels = [(name, f"/e/{i % 300}") for i, name in enumerate(_names(r, 1000, 4))]
+    index = linking.build_label_index(spark.createDataFrame(labels, "label string, entity_id string")).cache()
+    sets = linking.surface_sets(spark.createDataFrame([(s,) for s in [*_names(r, 100, 4), "", "nothing"]], "surface string")).select("terms").distinct()
+    every = linking.scored_candidates(sets, index).groupBy("terms").count()
+    assert sorted(map(tuple, linking.count_candidates(sets, index).collect())) == sorted(map(tuple, every.collect()))
