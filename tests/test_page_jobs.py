@@ -113,3 +113,13 @@ def test_mention_files(spark, tmp_path):
     (tmp_path / "m").write_text("('d', \"O'Neil\", 'PERSON')\n('d', 'x')\n")
     found = read_tuples(spark, str(tmp_path / "m"), MENTION_FIELDS).orderBy("line_no").collect()
     assert [(r.line_no, r.doc_id, r.surface, r.ent_type) for r in found] == [(1, "d", "O'Neil", "PERSON"), (2, None, None, None)]
+
+
+def test_labels_that_share_single_words_are_not_looked_up(spark, monkeypatch):
+    saved = {}
+    monkeypatch.setattr(kb, "save_stage", lambda rows, name: saved.setdefault(name, rows.cache()))
+    words = [f"w{i:02}" for i in range(20)]
+    labels = spark.createDataFrame([(f"{a} {b}", "/e/1") for a in words for b in words], "label string, entity_id string")
+    found = kb.tag_keywords(spark.createDataFrame([("p", " ".join(words))], "doc_id string, html string"), labels)
+    assert sorted(r.surface for r in found.collect()) == [f"{a} {b}" for a, b in zip(words, words[1:])]
+    assert saved["keywords"].count() == 19
