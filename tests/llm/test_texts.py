@@ -3,6 +3,7 @@
 import time
 
 import numpy as np
+import pandas as pd
 import pytest
 from tokenizers import Tokenizer
 
@@ -93,6 +94,21 @@ def test_near_duplicates_are_grouped(docs):
     assert near_text.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_signatures_hold_one_byte_for_each_minimum():
+    texts = [PROSE, "another text of more than five words", "short"]
+    (found,) = near_text._signatures(iter([pd.DataFrame({"doc_id": [1, 2, 3], "text": texts})]))
+    assert [len(x) for x in found["minima"]] == [near_text.MINIMA] * 3
+
+
+def test_copies_beside_texts_without_copies_are_one_group(spark):
+    others = [(i, " ".join(f"w{i}x{n}" for n in range(30))) for i in range(10, 40)]
+    changed = others[3][1].replace("x29", "y")  # near the original, of which there are copies too
+    rows = [*others, (50, others[3][1]), (5, others[3][1]), (7, changed), (60, changed), (60, others[0][1])]
+    found = {(r.doc_id, r.component_id) for r in near_text.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    joined = {5: 5, 7: 5, 13: 5, 50: 5, 10: 5, 60: 5}  # 60 holds a copy of both groups
+    assert found == {(i, joined.get(i, i)) for i, _ in rows}
+
+
 def test_repeated_strings_go_from_every_text(spark, docs):
     shared = "".join(chr(97 + i * i % 23) + str(i) for i in range(200))
     more = [(7, f"é before {shared} after", "x"), (8, f"{shared[:399]}", "y"), (9, f"{shared[:420]}!", "z")]
