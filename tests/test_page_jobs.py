@@ -5,7 +5,7 @@ import gzip
 import pytest
 from pyspark.sql import functions as F
 
-from crawlkb.operators import kb, linking, tagging
+from crawlkb.operators import kb, linking, tagging, text
 from crawlkb.plans import link, parse
 from crawlkb.sources.lines import MENTION_FIELDS, read_tuples
 from crawlkb.sources.warc import decode_records, read_archives, unique_pages
@@ -123,3 +123,12 @@ def test_labels_that_share_single_words_are_not_looked_up(spark, monkeypatch):
     found = kb.tag_keywords(spark.createDataFrame([("p", " ".join(words))], "doc_id string, html string"), labels)
     assert sorted(r.surface for r in found.collect()) == [f"{a} {b}" for a, b in zip(words, words[1:])]
     assert saved["keywords"].count() == 19
+
+
+def test_ngrams_of_tokenised_sentences_are_those_of_their_tokens(spark):
+    rows = [("d1", 0, "Mara Lund's boat, in Port-Ellen (2020)!"), ("d1", 1, "One"), ("d2", 0, " a  b c.d "), ("d3", 0, " ")]
+    sentences = text.tokenized_sentences(spark.createDataFrame(rows, "doc_id string, seg_id int, text string"))
+    want = sorted(map(tuple, tagging.token_ngrams(text.each_token(sentences)).collect()))
+    found = tagging.sentence_ngrams(sentences)
+    assert sorted(map(tuple, found.collect())) == want and ("d1", 0, 0, 4, "Mara Lund's boat,") in want
+    assert "Exchange" not in found._jdf.queryExecution().executedPlan().toString()
