@@ -5,7 +5,7 @@ import gzip
 import pytest
 from pyspark.sql import functions as F
 
-from crawlkb.operators import kb, linking, tagging, text
+from crawlkb.operators import kb, linking, relations, tagging, text
 from crawlkb.plans import link, parse
 from crawlkb.sources.lines import MENTION_FIELDS, read_tuples
 from crawlkb.sources.warc import decode_records, read_archives, unique_pages
@@ -132,3 +132,14 @@ def test_ngrams_of_tokenised_sentences_are_those_of_their_tokens(spark):
     found = tagging.sentence_ngrams(sentences)
     assert sorted(map(tuple, found.collect())) == want and ("d1", 0, 0, 4, "Mara Lund's boat,") in want
     assert "Exchange" not in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_chunks_merge_where_their_documents_lie(spark):
+    rows = [("d1", 0, "The old Mara Lund visited the port in Ellen."), ("d2", 0, "Quillon praised Port Ellen 2020"), ("d2", 1, "in in visited")]
+    texts = spark.createDataFrame(rows, "doc_id string, seg_id int, text string").repartition(4, "doc_id")
+    words = [("the", "the", "DT", "O"), ("in", "in", "IN", "O"), ("visited", "visit", "VBD", "O"), ("praised", "praise", "VBD", "O")]
+    parsed = parse.parse_pages(text.tokenize(texts), spark.createDataFrame(words, "word string, lemma string, pos string, ent_type string"))
+    merged = relations.merge_chunks(parsed)
+    assert merged._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    want = sorted(map(tuple, relations.merge_spans(parsed, relations.chunk_spans(parsed)).collect()))
+    assert sorted(map(tuple, relations.repoint_heads(merged).collect())) == want
