@@ -5,9 +5,10 @@ import time
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from crawlkb.llm import encoding, language, near_text, packing, repeats, secrets, segmentation, token_store, toxicity
+from crawlkb.llm import encoding, language, near_text, packing, repeats, secrets, segmentation, token_store, toxicity, workers
 from crawlkb.session import run_dir
 
 SCHEMA = "doc_id bigint, text string, piece string"
@@ -182,6 +183,27 @@ def test_best_segmentations_equal_an_exhaustive_search():
     assert {known.decode(ids) for _, ids in best} == {"the cat\n漢."}
 
 
+def test_words_segmented_together_equal_those_segmented_alone():
+    rng = np.random.default_rng(7)
+    texts = [" ".join("".join(rng.choice(list("aeinrst-',.é漢"), rng.integers(1, 30))) for _ in range(40)) for _ in range(20)]  # made-up words
+    known, alone = (segmentation.Pieces(segmentation._model(segmentation.pieces_path())) for _ in range(2))
+    assert list(known.segment_all(texts, 3)) == [alone.choose(alone.words(text), 3) for text in texts]
+
+
+def test_a_worker_that_decodes_keeps_no_words():
+    path = segmentation.pieces_path()
+    ids = segmentation.pieces(path).segment("the cat", 1)[0][1]
+    assert segmentation.piece_texts(path).decode(ids) == "the cat"
+    assert list(workers._HELD) == [("piece texts", path)]
+
+
+def test_segmentations_decode_in_the_worker_that_finds_them(spark):
+    docs = spark.createDataFrame([(1, "the cat\n漢."), (2, None), (None, "a cat")], "doc_id long, text string")
+    found = segmentation.encode_n_best(docs, decoded="decoded")
+    assert {(r.doc_id, r.decoded) for r in found.collect()} == {(1, "the cat\n漢."), (2, ""), (None, "a cat")}
+    assert found.where(~segmentation.decode_pieces(F.col("ids")).eqNullSafe(F.col("decoded"))).count() == 0
+
+
 def test_long_text_without_a_space_is_segmented():
     known = segmentation.pieces(segmentation.pieces_path())
     text = "".join(chr(0x3042 + i * i % 71) for i in range(100_000))  # made-up run of Japanese letters
